@@ -38,13 +38,16 @@ MISSING_TOKENS = [
 # Optional sign, digits with at most one '.', at least one digit, optional exponent.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_LONG_LOW = -9.223372036854775808e18
-_LONG_HIGH = 9.223372036854775808e18
+
+MISSING_ARRAY_SQL = "array(" + ", ".join("'" + t.replace("\\", "\\\\").replace("'", "\\'") + "'" for t in MISSING_TOKENS) + ")"
 
 
 def null_missing(c: Column) -> Column:
-    """A whole value equal to one of MISSING_TOKENS becomes null."""
-    return F.when(c.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    """A whole value equal to one of MISSING_TOKENS becomes null.
+
+    The token list is one array literal, so building the expression costs a
+    handful of JVM calls however many columns it is applied to."""
+    return F.when(F.array_contains(F.expr(MISSING_ARRAY_SQL), c), F.lit(None)).otherwise(c)
 
 
 def to_number(c: Column) -> Column:
@@ -56,18 +59,14 @@ def to_number(c: Column) -> Column:
     return F.when(v.isNotNull() & (F.abs(v) != F.lit(float("inf"))), v)
 
 
-def to_int_or_zero(c: Column) -> Column:
-    """to_number truncated toward zero to bigint; null, bad or out-of-range text is 0."""
-    v = to_number(c)
-    fits = (v >= F.lit(_LONG_LOW)) & (v < F.lit(_LONG_HIGH))
-    return F.when(fits, v.cast("long")).otherwise(F.lit(0).cast("long"))
+def to_long(c: Column) -> Column:
+    """to_number truncated toward zero to bigint; null when missing or out of the bigint range."""
+    return to_number(c).try_cast("long")
 
 
-def to_long(c: Column) -> Column:
-    """to_number truncated toward zero to bigint; null when missing or out of range."""
-    v = to_number(c)
-    fits = (v >= F.lit(_LONG_LOW)) & (v < F.lit(_LONG_HIGH))
-    return F.when(fits, v.cast("long"))
+def to_int_or_zero(c: Column) -> Column:
+    """to_number truncated toward zero to bigint; null, bad or out-of-range text is 0."""
+    return F.coalesce(to_long(c), F.lit(0).cast("long"))
 
 
 def to_number_lenient(c: Column) -> Column:

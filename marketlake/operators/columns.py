@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.parsing import null_missing
+from marketlake.functions.parsing import MISSING_ARRAY_SQL
 
 # Whole-name renames of the company-profile feed.
 INFO_RENAMES = {"company_ticker": "symbol", "id": "company_id"}
@@ -55,15 +55,22 @@ def normalize_headers(df: DataFrame, table: str, keep: tuple[str, ...] = ("_row"
     return df.select(*[F.col(f"`{c}`").alias(c if c in keep else silver_header(table, c)) for c in df.columns])
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_missing_text(df: DataFrame, keep: tuple[str, ...] = ("_row",)) -> DataFrame:
-    """Null every whole text value that is a standard missing token."""
-    cols = []
+    """Null every whole text value that is a standard missing token.
+
+    Written as one SQL projection, so it is a single call however wide the table."""
+    exprs = []
     for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
+        q = _quote(field.name)
         if field.name not in keep and field.dataType.simpleString() == "string":
-            c = null_missing(c)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+            exprs.append(f"CASE WHEN array_contains({MISSING_ARRAY_SQL}, {q}) THEN NULL ELSE {q} END AS {q}")
+        else:
+            exprs.append(q)
+    return df.selectExpr(*exprs)
 
 
 def select_existing(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -8,8 +8,10 @@ sentiment-adjusted decision.  Selecting one company is a filter on these.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import wraps
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,36 @@ from marketlake.operators.sentiment import sentiment_mix
 from marketlake.plans import views as V
 
 
+def _once(method):
+    """Build a relation once per ReportInputs; later calls reuse the same DataFrame."""
+
+    @wraps(method)
+    def wrapper(self):
+        if method.__name__ not in self._built:
+            self._built[method.__name__] = method(self)
+        return self._built[method.__name__]
+
+    return wrapper
+
+
+def _shared(method):
+    """Like _once, and persisted when ``cache_shared`` is set: the relation feeds
+    several report outputs, so it is computed once instead of once per use.
+    These relations are bounded by the index universe or the company list
+    (not by the bar history), so keeping them cached is safe at any scale."""
+
+    @wraps(method)
+    def wrapper(self):
+        if method.__name__ not in self._built:
+            df = method(self)
+            if self.cache_shared:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._built[method.__name__] = df
+        return self._built[method.__name__]
+
+    return wrapper
+
+
 @dataclass
 class ReportInputs:
     """The silver relations plus the member list and headlines the pages read."""
@@ -32,26 +64,41 @@ class ReportInputs:
     exclude: tuple[str, ...] = P.DEFAULT_EXCLUDED
     trend_window: int = 60
     trend_threshold: float = 5.0
+    cache_shared: bool = True
+    _built: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def release(self) -> None:
+        """Unpersist the shared relations."""
+        for df in self._built.values():
+            df.unpersist()
+        self._built.clear()
 
+    @_shared
     def universe(self) -> DataFrame:
         return V.price_universe(self.silver, self.members, self.start, self.exclude)
 
+    @_once
     def member_symbols(self) -> DataFrame:
         return V.members(self.members, self.exclude)
 
+    @_once
     def priced(self) -> DataFrame:
         return P.priced_symbols(self.universe(), self.member_symbols())
 
+    @_once
     def trend(self) -> DataFrame:
         u = self.universe()
         return P.price_trend(u, u.select("symbol").distinct(), self.trend_window, self.trend_threshold)
 
+    @_shared
     def profile(self) -> DataFrame:
         return V.company_profile(self.silver)
 
+    @_once
     def eligible(self) -> DataFrame:
         return V.eligible_symbols(self.profile(), self.priced(), P.ohlc_complete_symbols(self.universe()))
 
+    @_shared
     def value_year(self) -> DataFrame:
         return V.company_value_year(self.silver)
 

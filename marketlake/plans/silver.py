@@ -92,8 +92,8 @@ COMPANY_FACT = [
 ]
 
 
-def company_star(raw: DataFrame) -> Star:
-    """Company profiles into fact_company_info with sector, industry, location and exchange dimensions.
+def clean_company_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned company profile rows (fact columns, category values and ``_row``).
 
     Missing tokens become null; company_id is the numeric id (or 1..n in table
     order when no row has an id); categories are stripped, 'Unknown' when
@@ -114,6 +114,14 @@ def company_star(raw: DataFrame) -> Star:
     df = df.withColumns(cleaned)
     if not has_ids:
         df = number_rows(df.drop("company_id"), "company_id", [Group(_order_bucket(F.col(ROW)))], [F.col(ROW)])
+    keep = [c for c in COMPANY_FACT if not c.endswith("_id") or c == "company_id"]
+    return df.select(*keep, *COMPANY_CATEGORIES, ROW)
+
+
+def company_star(raw: DataFrame) -> Star:
+    """Company profiles into fact_company_info with sector, industry, location
+    and exchange dimensions, numbered by first appearance in table order."""
+    df = clean_company_rows(raw)
     dims = {f"dim_{c}": first_seen_dimension(df, c, F.col(ROW), f"{c}_id") for c in COMPANY_CATEGORIES}
     fact = df
     for c in COMPANY_CATEGORIES:
@@ -197,14 +205,13 @@ REVIEW_FACT = [
 ]
 
 
-def review_star(raw: DataFrame, company_fact: DataFrame) -> Star:
-    """Employer reviews matched to listed companies into fact_company_reviews.
+def clean_review_rows(raw: DataFrame, company_fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(matched, kept): reviews matched to companies, and the cleaned kept rows.
 
     The match uses the raw names; then missing tokens become null, rating is
     numeric, other text is stripped (some columns title-cased, count columns
     with 'nan'/'none' as null), and rows without company_id or rating are
-    dropped.  review_id follows rating descending, then review table order and
-    company_id."""
+    dropped."""
     reviews = _ensure(normalize_headers(raw, "company_reviews"), {c: "string" for c in REVIEW_TEXT + ["rating"]})
     matched = match_reviews_to_companies(reviews, company_fact)
     df = null_missing_text(matched)
@@ -217,7 +224,16 @@ def review_star(raw: DataFrame, company_fact: DataFrame) -> Star:
             s = null_sentinels(F.col(c))
         cleaned[c] = s
     cleaned["rating"] = to_number(F.col("rating"))
-    df = drop_incomplete(df.withColumns(cleaned), ["company_id", "rating"])
+    return matched, drop_incomplete(df.withColumns(cleaned), ["company_id", "rating"])
+
+
+def review_star(raw: DataFrame, company_fact: DataFrame) -> Star:
+    """Employer reviews matched to listed companies into fact_company_reviews.
+
+    review_id follows rating descending, then review table order and
+    company_id; the three dimensions number values by first appearance in
+    that order."""
+    matched, df = clean_review_rows(raw, company_fact)
     first = F.struct(F.col(ROW), F.col("company_id"))
     dims = {name: first_seen_dimension(df, value, first, id_col) for name, value, id_col in REVIEW_DIMENSIONS}
     fact = df
@@ -279,13 +295,12 @@ RISK_FACT = [
 ]
 
 
-def risk_star(raw: DataFrame) -> Star:
-    """ESG risk scores into fact_company_risk with sector, industry, ESG-level and controversy-level dimensions.
+def clean_risk_rows(raw: DataFrame) -> DataFrame:
+    """Cleaned ESG risk rows kept by the risk star (with ``_row``).
 
     Measures are strict numbers; text is stripped and some columns title-cased;
     the symbol is upper-cased.  Rows missing symbol, score, sector or industry
-    are dropped; second rows per symbol stay.  risk_id follows symbol, then
-    table order."""
+    are dropped; second rows per symbol stay."""
     df = normalize_headers(null_missing_text(raw), "company_risk_analysis")
     df = _ensure(df, {c: "string" for c in RISK_MEASURES + RISK_TITLED + ["symbol"]})
     cleaned: dict[str, Column] = {c: to_number(F.col(c)) for c in RISK_MEASURES}
@@ -298,7 +313,13 @@ def risk_star(raw: DataFrame) -> Star:
         if c == "symbol":
             s = F.upper(s)
         cleaned[c] = s
-    df = drop_incomplete(df.withColumns(cleaned), ["symbol", "esg_risk_score", "sector", "industry"], empty_is_missing=True)
+    return drop_incomplete(df.withColumns(cleaned), ["symbol", "esg_risk_score", "sector", "industry"], empty_is_missing=True)
+
+
+def risk_star(raw: DataFrame) -> Star:
+    """ESG risk scores into fact_company_risk with sector, industry, ESG-level
+    and controversy-level dimensions; risk_id follows symbol, then table order."""
+    df = clean_risk_rows(raw)
     dims = {name: first_seen_dimension(df, value, F.col(ROW), id_col) for name, value, id_col in RISK_DIMENSIONS}
     fact = df
     for name, value, id_col in RISK_DIMENSIONS:

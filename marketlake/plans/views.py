@@ -34,8 +34,8 @@ class Silver:
     index: the cleaned series with ``_row``."""
 
     company: DataFrame
-    dim_sector: DataFrame
-    dim_industry: DataFrame
+    dim_sector: DataFrame | None
+    dim_industry: DataFrame | None
     reviews: DataFrame
     risk: DataFrame
     prices: DataFrame
@@ -45,17 +45,17 @@ class Silver:
     @staticmethod
     def from_raw(tables) -> "Silver":
         """Build every silver relation lazily from raw tables (``read_ordered(name)``)."""
-        company = S.company_star(tables.read_ordered("company_info"))
-        reviews = S.review_star(tables.read_ordered("company_reviews"), company.fact)
-        risk = S.risk_star(tables.read_ordered("company_risk_analysis"))
+        company = S.clean_company_rows(tables.read_ordered("company_info"))
+        _, reviews = S.clean_review_rows(tables.read_ordered("company_reviews"), company)
+        risk = S.clean_risk_rows(tables.read_ordered("company_risk_analysis"))
         price_rows = S.clean_price_rows(tables.read_ordered("company_stocks"))
         cells = S.price_cells(tables.read("company_historical_stocks")).where(F.col("close").isNotNull())
         return Silver(
-            company=company.fact,
-            dim_sector=company.dimensions["dim_sector"],
-            dim_industry=company.dimensions["dim_industry"],
-            reviews=reviews.fact_table(),
-            risk=risk.fact.withColumn(ORDER, F.col(ROW)),
+            company=company,
+            dim_sector=None,
+            dim_industry=None,
+            reviews=reviews.select("company_id", "rating"),
+            risk=risk.withColumn(ORDER, F.col(ROW)),
             prices=price_rows.withColumn(ORDER, F.col(ROW)),
             history=cells.select(
                 "ticker", F.col("trade_date"), utc_date(F.col("trade_date")).alias("date_only"),

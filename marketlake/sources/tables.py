@@ -90,16 +90,22 @@ class ParquetFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[tuple[str, bool], DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table as stored (listed and its schema read once per folder object)."""
+        if (name, False) not in self._tables:
+            self._tables[(name, False)] = self.spark.read.parquet(self.path(name))
+        return self._tables[(name, False)]
 
     def read_ordered(self, name: str) -> DataFrame:
         """The table with its ``_row`` table-order column."""
-        return ensure_table_order(self.read(name))
+        if (name, True) not in self._tables:
+            self._tables[(name, True)] = ensure_table_order(self.read(name))
+        return self._tables[(name, True)]
 
 
 _LOG = "_commits"
