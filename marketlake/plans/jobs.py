@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +40,15 @@ def _written_star(star: S.Star, store: TableStore, version: str) -> dict[str, Da
 
 
 def write_star(star: S.Star, store: TableStore, version: str) -> dict[str, int]:
-    """Write the star's dimensions, then its fact (sorted by its key or table order)."""
+    """Write the star's dimensions, then its fact.
+
+    Facts keyed by a dense id carry their order in the key and are written
+    without a global sort; a fact whose table order matters (the company
+    profiles) is sorted by it.  Dimensions come out of their numbering window
+    already in id order."""
     counts = {}
     for name, dim in star.dimensions.items():
-        counts[name] = store.write(name, dim, version, order=[dim.columns[0]])
+        counts[name] = store.write(name, dim, version)
     fact = star.fact.select(*star.fact_columns, *[c for c in star.write_order if c not in star.fact_columns])
     helpers = [c for c in star.write_order if c not in star.fact_columns]
     counts[star.fact_name] = store.write(star.fact_name, fact, version, order=star.write_order, drop=helpers)
@@ -63,8 +69,17 @@ def validate_written(star: S.Star, written: dict[str, DataFrame], parents: dict[
 
 
 def publish_star(star: S.Star, store: TableStore, version: str, parents: dict[str, DataFrame] | None = None) -> PublishOutcome:
-    """Write, validate and (when valid and non-empty) publish one star."""
-    counts = write_star(star, store, version)
+    """Write, validate and (when valid and non-empty) publish one star.
+
+    The star's cleaned rows feed every dimension and the fact, so they are
+    persisted for the duration of the writes and computed once."""
+    if star.cleaned is not None:
+        star.cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = write_star(star, store, version)
+    finally:
+        if star.cleaned is not None:
+            star.cleaned.unpersist()
     written = _written_star(star, store, version)
     ok = counts[star.fact_name] > 0 and validate_written(star, written, parents or {})
     entries = [(name, version, counts[name]) for name in star.tables()]

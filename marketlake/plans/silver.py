@@ -47,6 +47,7 @@ class Star:
     extracted: DataFrame
     write_order: list[str] = field(default_factory=list)
     resolved_columns: list[str] = field(default_factory=list)
+    cleaned: DataFrame | None = None
 
     def fact_table(self) -> DataFrame:
         return self.fact.select(*self.fact_columns)
@@ -136,6 +137,7 @@ def company_star(raw: DataFrame) -> Star:
         foreign_keys=[("fact_company_info", f"{c}_id", f"dim_{c}", f"{c}_id") for c in COMPANY_CATEGORIES],
         extracted=raw,
         write_order=[ROW],
+        cleaned=df,
     )
 
 
@@ -255,7 +257,7 @@ def review_star(raw: DataFrame, company_fact: DataFrame) -> Star:
         foreign_keys=[("fact_company_reviews", i, n, i) for n, _, i in REVIEW_DIMENSIONS]
         + [("fact_company_reviews", "company_id", "fact_company_info", "company_id")],
         extracted=matched,
-        write_order=["review_id"],
+        cleaned=df,
     )
 
 
@@ -334,7 +336,7 @@ def risk_star(raw: DataFrame) -> Star:
         primary_keys={"fact_company_risk": "risk_id", **{n: i for n, _, i in RISK_DIMENSIONS}},
         foreign_keys=[("fact_company_risk", i, n, i) for n, _, i in RISK_DIMENSIONS],
         extracted=raw,
-        write_order=["risk_id"],
+        cleaned=df,
     )
 
 
@@ -404,8 +406,8 @@ def price_star(raw: DataFrame) -> Star:
             ("fact_stock_prices", "symbol_id", "dim_symbol", "symbol_id"),
         ],
         extracted=raw,
-        write_order=["stock_price_id"],
         resolved_columns=PRICE_RESOLVED,
+        cleaned=rows,
     )
 
 
@@ -462,8 +464,8 @@ def history_star(raw: DataFrame) -> Star:
             ("fact_historical_stocks", "ticker_id", "dim_stock_ticker", "ticker_id"),
         ],
         extracted=unnest_price_documents(document_rows(raw)),
-        write_order=["stock_id"],
         resolved_columns=HISTORY_RESOLVED,
+        cleaned=cells,
     )
 
 

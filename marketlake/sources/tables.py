@@ -18,7 +18,7 @@ import datetime
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,9 +147,9 @@ class TableStore:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_LOG}")
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_LOG}/*")
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
 
@@ -194,15 +194,19 @@ class TableStore:
         if drop:
             df = df.drop(*drop)
         out = self.path(name, version)
-        df.write.mode("overwrite").parquet(out)
-        return self.spark.read.parquet(out).count()
+        rows = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
+        df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(out)
+        return int(rows.get["n"])
 
     def commit(self, entries: list[tuple[str, str, int]], kind: str = PUBLISHED, group: str = "") -> None:
         """Make (table, version, rows) entries visible together with one append job."""
         if not entries:
             return
         rows = [(name, version, kind, group, int(n)) for name, version, n in entries]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
+        # Each commit is its own folder: concurrent jobs never share an output
+        # path, and a commit is visible only once its write job has committed.
+        out = f"{self.root}/{_LOG}/{new_version()}"
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(out)
 
     def publish(
         self,
