@@ -55,8 +55,8 @@ def to_number(c: Column) -> Column:
     number becomes the nearest double; anything else, or a non-finite result,
     is null.  ``' 7 '`` is 7, ``'1e3'`` is 1000, ``'1,234.50'`` and ``'inf'`` are null."""
     s = strip_text(c.cast("string"))
-    v = F.when(s.rlike(_NUMBER), s.try_cast("double"))
-    return F.when(v.isNotNull() & (F.abs(v) != F.lit(float("inf"))), v)
+    v = s.try_cast("double")
+    return F.when(s.rlike(_NUMBER) & (F.abs(v) != F.lit(float("inf"))), v)
 
 
 def to_long(c: Column) -> Column:
@@ -78,23 +78,27 @@ def to_number_lenient(c: Column) -> Column:
     return F.when(~missing, to_number(s))
 
 
+_DAY_FORMS = (
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+    r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}"
+    r"|[0-9]{8})$"
+)
+
+
 def to_day(c: Column) -> Column:
     """Parse daily date text to a DateType value.
 
     Accepted after stripping: ``YYYY-MM-DD``; ``YYYY-MM-DD HH:MM:SS`` (time
     dropped); ``M/D/YYYY`` with one or two digit month and day; ``YYYYMMDD``.
-    Days that do not exist, and every other form, give null.
-    """
+    Days that do not exist, and every other form, give null.  One shape check,
+    then the three patterns in turn (a text fits at most one of them)."""
     s = strip_text(c.cast("string"))
-    return (
-        F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
-        .when(
-            s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
-            F.to_date(F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss"))),
-        )
-        .when(s.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(s, "M/d/yyyy"))
-        .when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
+    parsed = F.coalesce(
+        F.try_to_date(s, "yyyy-MM-dd[ HH:mm:ss]"),
+        F.try_to_date(s, "M/d/yyyy"),
+        F.try_to_date(s, "yyyyMMdd"),
     )
+    return F.when(s.rlike(_DAY_FORMS), parsed)
 
 
 _UTC_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2})?)?$"

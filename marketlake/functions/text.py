@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.strip sees it: the White_Space property
-# plus the information separators U+001C..U+001F.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+\z"
+# White space as Python's str.strip sees it: tab, newline, vertical tab, form
+# feed, carriage return, the information separators U+001C..U+001F, space,
+# next line, no-break space, ogham space, the spaces U+2000..U+200A, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Letters that have case (Python's notion of "cased"), used by title_case.
 _CASED = r"\p{IsUppercase}\p{IsLowercase}\p{IsTitlecase}"
@@ -39,7 +45,7 @@ REVIEW_NULL_SENTINELS = ["nan", "none"]
 def strip_text(c: Column) -> Column:
     """Remove all leading and trailing Unicode white space (tabs, newlines and
     no-break spaces included); inner characters are kept."""
-    return F.regexp_replace(c, _STRIP, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def symbol_key(c: Column) -> Column:

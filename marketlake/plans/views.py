@@ -9,8 +9,6 @@ assigned, the table order it encodes) for prices, risk and history.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,44 +22,56 @@ from marketlake.sources.tables import ROW
 ORDER = "_order"
 
 
-@dataclass
 class Silver:
-    """Silver relations used by the views.
-
-    company: fact_company_info columns, sector/industry ids and ``_row``;
-    dim_sector, dim_industry; reviews: fact_company_reviews; risk and prices
-    and history: their facts with natural keys resolved and ``_order``;
-    index: the cleaned series with ``_row``."""
-
-    company: DataFrame
-    dim_sector: DataFrame | None
-    dim_industry: DataFrame | None
-    reviews: DataFrame
-    risk: DataFrame
-    prices: DataFrame
-    history: DataFrame
-    index: DataFrame
+    """Silver relations used by the views, each built on first use.
+
+    company: company fact columns, sector and industry names and ``_row``;
+    dim_sector, dim_industry (store-backed only); reviews: (company_id,
+    rating, ...) of kept reviews; risk, prices and history: cleaned rows with
+    natural keys and ``_order``; index: the cleaned series with ``_row``."""
+
+    FIELDS = ("company", "dim_sector", "dim_industry", "reviews", "risk", "prices", "history", "index")
+
+    def __init__(self, **builders):
+        self._builders = {k: (v if callable(v) else (lambda v=v: v)) for k, v in builders.items()}
+        self._built: dict[str, DataFrame | None] = {}
+
+    def __getattr__(self, name: str):
+        if name.startswith("_") or name not in Silver.FIELDS:
+            raise AttributeError(name)
+        if name not in self._built:
+            builder = self._builders.get(name)
+            self._built[name] = builder() if builder else None
+        return self._built[name]
 
     @staticmethod
     def from_raw(tables) -> "Silver":
-        """Build every silver relation lazily from raw tables (``read_ordered(name)``)."""
-        company = S.clean_company_rows(tables.read_ordered("company_info"))
-        _, reviews = S.clean_review_rows(tables.read_ordered("company_reviews"), company)
-        risk = S.clean_risk_rows(tables.read_ordered("company_risk_analysis"))
-        price_rows = S.clean_price_rows(tables.read_ordered("company_stocks"))
-        cells = S.price_cells(tables.read("company_historical_stocks")).where(F.col("close").isNotNull())
-        return Silver(
-            company=company,
-            dim_sector=None,
-            dim_industry=None,
-            reviews=reviews.select("company_id", "rating"),
-            risk=risk.withColumn(ORDER, F.col(ROW)),
-            prices=price_rows.withColumn(ORDER, F.col(ROW)),
-            history=cells.select(
+        """Silver relations built lazily from raw tables (``read_ordered(name)``)."""
+        memo: dict[str, DataFrame] = {}
+
+        def company():
+            if "company" not in memo:
+                memo["company"] = S.clean_company_rows(tables.read_ordered("company_info"))
+            return memo["company"]
+
+        def reviews():
+            _, kept = S.clean_review_rows(tables.read_ordered("company_reviews"), company())
+            return kept.select("company_id", "rating")
+
+        def history():
+            cells = S.price_cells(tables.read("company_historical_stocks")).where(F.col("close").isNotNull())
+            return cells.select(
                 "ticker", F.col("trade_date"), utc_date(F.col("trade_date")).alias("date_only"),
                 "open", "high", "low", "close", "volume", F.col("_cell").alias(ORDER),
-            ),
-            index=S.index_clean(tables.read_ordered("company_index")),
+            )
+
+        return Silver(
+            company=company,
+            reviews=reviews,
+            risk=lambda: S.clean_risk_rows(tables.read_ordered("company_risk_analysis")).withColumn(ORDER, F.col(ROW)),
+            prices=lambda: S.clean_price_rows(tables.read_ordered("company_stocks")).withColumn(ORDER, F.col(ROW)),
+            history=history,
+            index=lambda: S.index_clean(tables.read_ordered("company_index")),
         )
 
     @staticmethod

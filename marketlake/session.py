@@ -8,8 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC session, adaptive execution with
-# skew-join splitting and partition coalescing, Arrow transfer.
+# skew-join splitting and partition coalescing, Arrow transfer, and letting
+# the JIT compile the large generated methods of the wide cleaning projections
+# (HotSpot otherwise interprets methods above 8000 bytecodes).
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
 RECOMMENDED_CONF = {
+    "spark.driver.extraJavaOptions": JIT_OPTIONS,
+    "spark.executor.extraJavaOptions": JIT_OPTIONS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
