@@ -163,6 +163,33 @@ def price_universe(silver: Silver, raw_members: DataFrame, start: str = P.DEFAUL
     )
 
 
+def benchmark_return_year(silver: Silver) -> DataFrame:
+    """Yearly percent return of the benchmark index: (last / first level - 1) * 100
+    over the year's earliest and latest dates, each date taking its last row in
+    table order; 0 with one date, null when the first level is 0."""
+    levels = silver.index.groupBy("date").agg(F.max_by("sp500_index", ROW).alias("level"))
+    stats = levels.groupBy(F.year("date").alias("year")).agg(
+        F.min_by("level", "date").alias("_first"), F.max_by("level", "date").alias("_last")
+    )
+    ret = (F.try_divide(F.col("_last"), F.col("_first")) - F.lit(1.0)) * F.lit(100.0)
+    return stats.select(F.col("year").cast("int").alias("year"), ret.alias("benchmark_return"))
+
+
+def excess_return_year(silver: Silver) -> DataFrame:
+    """Each symbol's yearly return beside the benchmark's, and their difference.
+
+    The benchmark table has one row per calendar year, so it is broadcast."""
+    bench = benchmark_return_year(silver)
+    return (
+        company_value_year(silver)
+        .join(F.broadcast(bench), "year", "left")
+        .select(
+            "symbol", "year", "annual_return", "benchmark_return",
+            (F.col("annual_return") - F.col("benchmark_return")).alias("excess_return"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- company views
 
 
@@ -301,7 +328,9 @@ __all__ = [
     "company_profile",
     "company_review_rating",
     "company_risk_lookup",
+    "benchmark_return_year",
     "company_value_year",
+    "excess_return_year",
     "eligible_symbols",
     "first_overview_per_symbol",
     "history_by_day",

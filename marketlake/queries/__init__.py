@@ -216,6 +216,16 @@ def company_value_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.company_value_year(_silver(spark, tables_dir))
 
 
+def benchmark_return_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly percent return of the benchmark index."""
+    return V.benchmark_return_year(_silver(spark, tables_dir))
+
+
+def excess_return_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's yearly return minus the benchmark's return for that year."""
+    return V.excess_return_year(_silver(spark, tables_dir))
+
+
 def return_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth or decline label of every yearly return."""
     return company_value_year(spark, tables_dir).select(

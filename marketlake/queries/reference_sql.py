@@ -546,6 +546,21 @@ SELECT table_name, column_name,
 FROM information_schema.columns
 WHERE table_name IN ('company_stocks', 'company_index', 'company_info', 'company_reviews', 'company_risk_analysis')"""
 
+_BENCHMARK_CTE = f"""{INDEX_ROWS_CTE},
+index_levels AS (
+  SELECT date, sp500_index AS level FROM (
+    SELECT *, row_number() OVER (PARTITION BY date ORDER BY _row DESC) AS _rn FROM index_rows) WHERE _rn = 1),
+benchmark AS (
+  SELECT CAST(year(date) AS INTEGER) AS year,
+         (arg_max(level, date) / NULLIF(arg_min(level, date), 0) - 1) * 100 AS benchmark_return
+  FROM index_levels GROUP BY year(date))"""
+
+BENCHMARK_RETURN_YEAR_SQL = f"WITH {_BENCHMARK_CTE} SELECT * FROM benchmark"
+
+EXCESS_RETURN_YEAR_SQL = f"""WITH {_BENCHMARK_CTE},{PRICE_ROWS_CTE}
+SELECT v.symbol, v.year, v.annual_return, b.benchmark_return, v.annual_return - b.benchmark_return AS excess_return
+FROM value_year v LEFT JOIN benchmark b USING (year)"""
+
 HEADLINE_SENTIMENT_STREAM_SQL = SENTIMENT_MIX_SQL
 
 REFERENCE_SQL = {
@@ -594,4 +609,6 @@ REFERENCE_SQL = {
     "unnest_price_documents": UNNEST_PRICE_DOCUMENTS_SQL,
     "valid_price_cells": VALID_PRICE_CELLS_SQL,
     "split_packed_metrics": SPLIT_PACKED_METRICS_SQL,
+    "benchmark_return_year": BENCHMARK_RETURN_YEAR_SQL,
+    "excess_return_year": EXCESS_RETURN_YEAR_SQL,
 }
