@@ -92,7 +92,7 @@ class ReportInputs:
 
     @_shared
     def profile(self) -> DataFrame:
-        return V.company_profile(self.silver)
+        return V.company_profile(self.silver, self.value_year())
 
     @_once
     def eligible(self) -> DataFrame:

@@ -256,7 +256,7 @@ def top5_sectors(value_year: DataFrame, overview: DataFrame, k: int = 5) -> Data
     return _top5_groups(value_year, overview, "sector", "sector_name", k)
 
 
-def company_profile(silver: Silver) -> DataFrame:
+def company_profile(silver: Silver, values: DataFrame | None = None) -> DataFrame:
     """One record per company symbol: first overview row, ESG score, the latest
     year's value row and the average review rating of the company name.
 
@@ -264,7 +264,7 @@ def company_profile(silver: Silver) -> DataFrame:
     names collide on that key, the lowest name in code-point order wins."""
     overview = first_overview_per_symbol(company_overview(silver))
     risk = company_risk_lookup(silver)
-    values = company_value_year(silver)
+    values = values if values is not None else company_value_year(silver)
     latest_year = values.groupBy("symbol").agg(F.max_by(F.struct("year", "year_high", "year_low", "annual_return"), "year").alias("_v"))
     ratings = (
         company_review_rating(silver)

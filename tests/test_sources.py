@@ -81,3 +81,17 @@ def test_store_commits_groups_together(spark, workdir):
     store.commit([("t1", "v2", 5)], RUN, "g")
     assert store.read("t1").count() == 3
     assert store.read("t1", RUN).count() == 5
+
+
+def test_table_order_across_files(spark, workdir):
+    from marketlake.sources import with_table_order
+
+    # Three files written in name order; table order is files by name, then rows.
+    for i, values in enumerate([[5, 3], [9], [1, 8, 2]]):
+        spark.createDataFrame([(v,) for v in values], "v long").coalesce(1).write.parquet(f"{workdir}/t/part-{i}")
+    df = spark.read.parquet(f"{workdir}/t/part-*")
+    dense = [r.v for r in with_table_order(df, dense=True).orderBy("_row").collect()]
+    assert dense == [5, 3, 9, 1, 8, 2]
+    assert sorted(r._row for r in with_table_order(df, dense=True).collect()) == list(range(6))
+    sparse = [r.v for r in with_table_order(df).orderBy("_row").collect()]
+    assert sparse == [5, 3, 9, 1, 8, 2]
