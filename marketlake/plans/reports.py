@@ -38,8 +38,9 @@ def _once(method):
 def _shared(method):
     """Like _once, and persisted when ``cache_shared`` is set: the relation feeds
     several report outputs, so it is computed once instead of once per use.
-    These relations are bounded by the index universe or the company list
-    (not by the bar history), so keeping them cached is safe at any scale."""
+    Most are bounded by the index universe or the company list; the latest
+    bars are as large as the bar history and are kept in memory and on disk
+    (spilling), which is cheaper than cleaning the raw bars twice."""
 
     @wraps(method)
     def wrapper(self):
@@ -73,9 +74,15 @@ class ReportInputs:
             df.unpersist()
         self._built.clear()
 
+    @_shared
+    def latest(self) -> DataFrame:
+        """Latest bar per (symbol, date); feeds both the yearly values and the panel,
+        so the bar cleaning runs once."""
+        return V.latest_bars(self.silver)
+
     @_shared
     def universe(self) -> DataFrame:
-        return V.price_universe(self.silver, self.members, self.start, self.exclude)
+        return V.price_universe(self.silver, self.members, self.start, self.exclude, self.latest())
 
     @_once
     def member_symbols(self) -> DataFrame:
@@ -100,7 +107,7 @@ class ReportInputs:
 
     @_shared
     def value_year(self) -> DataFrame:
-        return V.company_value_year(self.silver)
+        return V.company_value_year(self.silver, self.latest())
 
 
 def market_report(inputs: ReportInputs, k: int = 5) -> DataFrame:

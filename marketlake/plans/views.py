@@ -135,12 +135,12 @@ def latest_bars(silver: Silver) -> DataFrame:
     return P.latest_bar_per_day(silver.prices, ORDER)
 
 
-def company_value_year(silver: Silver) -> DataFrame:
+def company_value_year(silver: Silver, latest: DataFrame | None = None) -> DataFrame:
     """Yearly high, low and percent return per (symbol, year) of the latest bars.
 
     annual_return = (last / first adj_close - 1) * 100 over the year's earliest
     and latest dates; 0 with one bar, null when the first is 0."""
-    bars = latest_bars(silver).withColumn("year", F.year("date"))
+    bars = (latest if latest is not None else latest_bars(silver)).withColumn("year", F.year("date"))
     stats = bars.groupBy("symbol", "year").agg(
         F.max("high").alias("year_high"),
         F.min("low").alias("year_low"),
@@ -156,11 +156,10 @@ def members(raw_members: DataFrame, exclude: tuple[str, ...] = P.DEFAULT_EXCLUDE
 
 
 def price_universe(silver: Silver, raw_members: DataFrame, start: str = P.DEFAULT_START,
-                   exclude: tuple[str, ...] = P.DEFAULT_EXCLUDED) -> DataFrame:
+                   exclude: tuple[str, ...] = P.DEFAULT_EXCLUDED, latest: DataFrame | None = None) -> DataFrame:
     """Daily OHLC panel of index members plus the benchmark, from ``start``."""
-    return P.price_universe(
-        latest_bars(silver), members(raw_members, exclude), P.benchmark_closes(silver.index, start, ROW), start
-    )
+    bars = latest if latest is not None else latest_bars(silver)
+    return P.price_universe(bars, members(raw_members, exclude), P.benchmark_closes(silver.index, start, ROW), start)
 
 
 def benchmark_return_year(silver: Silver) -> DataFrame:
