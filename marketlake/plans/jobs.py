@@ -10,6 +10,8 @@ which is what the report job reads ("the last complete silver run").
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -106,22 +108,33 @@ def build_stars(raw, company_fact: DataFrame | None = None) -> dict[str, S.Star]
     }
 
 
-def star_publish(spark: SparkSession, raw, store: TableStore, version: str | None = None) -> DataFrame:
-    """Build and publish each star; one row per table: (star, table_name, rows, published)."""
+def star_publish(spark: SparkSession, raw, store: TableStore, version: str | None = None,
+                 parallelism: int = 4) -> DataFrame:
+    """Build and publish each star; one row per table: (star, table_name, rows, published).
+
+    The review star needs the company fact as built, so company and reviews
+    run in that order; the risk, price and history stars are independent and
+    are published as concurrent Spark jobs beside them."""
     version = version or new_version()
-    outcomes = []
-    company = S.company_star(raw.read_ordered("company_info"))
-    outcomes.append(publish_star(company, store, version))
-    company_written = store.read_version("fact_company_info", version).transform(ensure_table_order)
-    reviews = S.review_star(raw.read_ordered("company_reviews"), company_written)
-    outcomes.append(publish_star(reviews, store, version, {"fact_company_info": company_written}))
-    for star in (
-        S.risk_star(raw.read_ordered("company_risk_analysis")),
-        S.price_star(raw.read_ordered("company_stocks")),
-        S.history_star(raw.read("company_historical_stocks")),
-    ):
-        outcomes.append(publish_star(star, store, version))
-    return outcomes_frame(spark, outcomes)
+
+    def company_then_reviews() -> list[PublishOutcome]:
+        company = publish_star(S.company_star(raw.read_ordered("company_info")), store, version)
+        company_written = store.read_version("fact_company_info", version).transform(ensure_table_order)
+        reviews = S.review_star(raw.read_ordered("company_reviews"), company_written)
+        return [company, publish_star(reviews, store, version, {"fact_company_info": company_written})]
+
+    def one(build) -> Callable[[], list[PublishOutcome]]:
+        return lambda: [publish_star(build(), store, version)]
+
+    tasks = [
+        company_then_reviews,
+        one(lambda: S.risk_star(raw.read_ordered("company_risk_analysis"))),
+        one(lambda: S.price_star(raw.read_ordered("company_stocks"))),
+        one(lambda: S.history_star(raw.read("company_historical_stocks"))),
+    ]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = [f.result() for f in [pool.submit(t) for t in tasks]]
+    return outcomes_frame(spark, [o for r in results for o in r])
 
 
 def silver_refresh(spark: SparkSession, raw, store: TableStore, version: str | None = None) -> DataFrame:
