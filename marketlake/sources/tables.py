@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime
 import re
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -144,6 +145,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._snapshots: dict[str, dict[str, tuple[str, int]]] = {}
+        self._generation = 0
+        self._lock = threading.Lock()
+
+    def refresh(self) -> None:
+        """Forget the cached view of the commit log (to see other writers' commits)."""
+        with self._lock:
+            self._generation += 1
+            self._snapshots.clear()
 
     def _log(self) -> DataFrame | None:
         try:
@@ -154,7 +164,15 @@ class TableStore:
             raise
 
     def versions(self, kind: str = PUBLISHED) -> dict[str, tuple[str, int]]:
-        """Newest committed (version, rows) of every table of commit ``kind``."""
+        """Newest committed (version, rows) of every table of commit ``kind``.
+
+        The log is read once per store object and kind, so all tables read
+        through one store come from one consistent snapshot; this store's own
+        commits refresh it, ``refresh()`` picks up other writers'."""
+        with self._lock:
+            if kind in self._snapshots:
+                return dict(self._snapshots[kind])
+            generation = self._generation
         log = self._log()
         if log is None:
             return {}
@@ -163,7 +181,11 @@ class TableStore:
             .groupBy("table_name")
             .agg(F.max_by(F.struct("version", "rows"), "version").alias("v"))
         )
-        return {r["table_name"]: (r["v"]["version"], r["v"]["rows"]) for r in latest.collect()}
+        snapshot = {r["table_name"]: (r["v"]["version"], r["v"]["rows"]) for r in latest.collect()}
+        with self._lock:
+            if generation == self._generation:  # no commit of ours happened meanwhile
+                self._snapshots[kind] = snapshot
+        return dict(snapshot)
 
     def has(self, name: str, kind: str = PUBLISHED) -> bool:
         return name in self.versions(kind)
@@ -207,6 +229,9 @@ class TableStore:
         # path, and a commit is visible only once its write job has committed.
         out = f"{self.root}/{_LOG}/{new_version()}"
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(out)
+        with self._lock:
+            self._generation += 1
+            self._snapshots.clear()
 
     def publish(
         self,
