@@ -561,6 +561,104 @@ EXCESS_RETURN_YEAR_SQL = f"""WITH {_BENCHMARK_CTE},{PRICE_ROWS_CTE}
 SELECT v.symbol, v.year, v.annual_return, b.benchmark_return, v.annual_return - b.benchmark_return AS excess_return
 FROM value_year v LEFT JOIN benchmark b USING (year)"""
 
+MATCH_REVIEWS_TO_COMPANIES_SQL = f"""WITH {COMPANY_ROWS_CTE},{REVIEW_ROWS_CTE}
+SELECT name, link, description, rating, reviews, ceo_count, interview_count, salary, happiness, ratings, locations,
+       roles, interview_experience, interview_difficulty, interview_duration, employees, revenue, website, industry,
+       headquarters, ceo_approval, company_id, company_symbol
+FROM matched"""
+
+_PRICE_DIMS_CTE = f"""{PRICE_ROWS_CTE},
+dim_date AS (SELECT date, row_number() OVER (ORDER BY min(_row)) AS date_id FROM price_rows GROUP BY date),
+dim_symbol AS (SELECT symbol, row_number() OVER (ORDER BY min(_row)) AS symbol_id FROM price_rows GROUP BY symbol)"""
+
+BUILD_DATE_DIMENSION_SQL = f"""WITH {_PRICE_DIMS_CTE}
+SELECT date_id, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week,
+       CAST(quarter(date) AS INTEGER) AS quarter, isodow(date) - 1 >= 5 AS is_weekend
+FROM dim_date"""
+
+PRICE_STAR_SQL = f"""WITH {_PRICE_DIMS_CTE}
+SELECT row_number() OVER (ORDER BY p.symbol, p.date, p._row) AS stock_price_id, d.date_id, s.symbol_id, p.symbol,
+       p.date, p.adj_close, p.close, p.high, p.low, p.open, p.volume
+FROM price_rows p JOIN dim_date d USING (date) JOIN dim_symbol s USING (symbol)"""
+
+_HISTORY_CTE = f"""{_DOC_CTE},
+history_cells AS (
+  SELECT * FROM (
+    SELECT doc_row, length(ticker) AS key_length, ticker AS key, upper({_strip('ticker')}) AS ticker,
+           {_utc_day('date_text')} AS trade_date,
+           {_num("string_split(cell, '//')[1]")} AS open, {_num("string_split(cell, '//')[2]")} AS high,
+           {_num("string_split(cell, '//')[3]")} AS low, {_num("string_split(cell, '//')[4]")} AS close,
+           {_num("string_split(cell, '//')[5]")} AS volume
+    FROM valid_cells)
+  WHERE close IS NOT NULL),
+ordered_cells AS (SELECT *, row_number() OVER (ORDER BY doc_row, key_length, key) AS pos FROM history_cells),
+dim_stock_date AS (SELECT trade_date, row_number() OVER (ORDER BY min(pos)) AS date_id FROM ordered_cells GROUP BY trade_date),
+dim_stock_ticker AS (SELECT ticker, row_number() OVER (ORDER BY min(pos)) AS ticker_id FROM ordered_cells GROUP BY ticker)"""
+
+BUILD_TRADE_DATE_DIMENSION_SQL = f"""WITH {_HISTORY_CTE}
+SELECT date_id, trade_date, CAST(trade_date AS DATE) AS date_only, CAST(year(trade_date) AS INTEGER) AS year,
+       CAST(month(trade_date) AS INTEGER) AS month, CAST(day(trade_date) AS INTEGER) AS day
+FROM dim_stock_date"""
+
+HISTORY_STAR_SQL = f"""WITH {_HISTORY_CTE}
+SELECT row_number() OVER (ORDER BY c.ticker, c.trade_date, c.pos) AS stock_id, d.date_id, t.ticker_id, c.ticker,
+       CAST(c.trade_date AS DATE) AS date_only, c.open, c.high, c.low, c.close, c.volume
+FROM ordered_cells c JOIN dim_stock_date d USING (trade_date) JOIN dim_stock_ticker t USING (ticker)"""
+
+HISTORY_VS_DAILY_RECONCILE_SQL = f"""WITH {PRICE_ROWS_CTE},{_HISTORY_CTE},
+history_day AS (
+  SELECT ticker, date_only, close FROM (
+    SELECT ticker, CAST(trade_date AS DATE) AS date_only, close,
+           row_number() OVER (PARTITION BY ticker, CAST(trade_date AS DATE) ORDER BY pos DESC) AS _rn
+    FROM ordered_cells) WHERE _rn = 1)
+SELECT l.symbol, l.date, l.close AS daily_close, h.close AS history_close, h.close - l.close AS diff
+FROM latest l JOIN history_day h ON h.ticker = l.symbol AND h.date_only = l.date"""
+
+
+def _first_seen(table: str, value: str, id_col: str) -> str:
+    return (f"SELECT {value}, row_number() OVER (ORDER BY min(_row)) AS {id_col} FROM {table} "
+            f"WHERE {value} IS NOT NULL GROUP BY {value}")
+
+
+COMPANY_STAR_SQL = f"""WITH {COMPANY_ROWS_CTE},
+dim_sector AS ({_first_seen('company_rows', 'sector', 'sector_id')}),
+dim_industry AS ({_first_seen('company_rows', 'industry', 'industry_id')}),
+dim_location AS ({_first_seen('company_rows', 'location', 'location_id')}),
+dim_exchange AS ({_first_seen('company_rows', 'exchange', 'exchange_id')})
+SELECT c.company_id, c.symbol, c.company_name, c.shortname, c.ceo, c.founded, c.employees, c.description, c.isin,
+       c.marketcap, s.sector_id, i.industry_id, l.location_id, e.exchange_id
+FROM company_rows c JOIN dim_sector s USING (sector) JOIN dim_industry i USING (industry)
+JOIN dim_location l USING (location) JOIN dim_exchange e USING (exchange)"""
+
+_RISK_FACT_CTE = f"""
+risk_all AS (SELECT *, row_number() OVER () - 1 AS _row FROM company_risk_analysis),
+risk_clean AS (
+  SELECT * FROM (
+    SELECT upper({_strip(_nm('symbol'))}) AS symbol, {_title(_strip(_nm('name')))} AS name,
+           {_num(_nm('full_time_employees'))} AS full_time_employees, {_num(_nm('total_esg_risk_score'))} AS esg_risk_score,
+           {_num(_nm('environment_risk_score'))} AS env_risk_score, {_num(_nm('governance_risk_score'))} AS gov_risk_score,
+           {_num(_nm('social_risk_score'))} AS soc_risk_score, {_num(_nm('controversy_score'))} AS controversy_score,
+           {_num(_nm('esg_risk_percentile'))} AS esg_percentile,
+           {_title(_strip(_nm('sector')))} AS sector, {_title(_strip(_nm('industry')))} AS industry,
+           {_title(_strip(_nm('esg_risk_level')))} AS esg_level, {_title(_strip(_nm('controversy_level')))} AS controversy_level,
+           _row
+    FROM risk_all)
+  WHERE symbol IS NOT NULL AND symbol <> '' AND esg_risk_score IS NOT NULL
+    AND sector IS NOT NULL AND sector <> '' AND industry IS NOT NULL AND industry <> ''),
+dim_sector_risk AS ({_first_seen('risk_clean', 'sector', 'sector_id')}),
+dim_industry_risk AS ({_first_seen('risk_clean', 'industry', 'industry_id')}),
+dim_esg_level AS ({_first_seen('risk_clean', 'esg_level', 'esg_level_id')}),
+dim_controversy_level AS ({_first_seen('risk_clean', 'controversy_level', 'controversy_level_id')})"""
+
+RISK_STAR_SQL = f"""WITH {_RISK_FACT_CTE}
+SELECT row_number() OVER (ORDER BY r.symbol, r._row) AS risk_id, r.symbol, r.name, r.full_time_employees,
+       r.esg_risk_score, r.env_risk_score, r.gov_risk_score, r.soc_risk_score, r.controversy_score, r.esg_percentile,
+       s.sector_id, i.industry_id, e.esg_level_id, c.controversy_level_id
+FROM risk_clean r
+LEFT JOIN dim_sector_risk s USING (sector) LEFT JOIN dim_industry_risk i USING (industry)
+LEFT JOIN dim_esg_level e USING (esg_level) LEFT JOIN dim_controversy_level c USING (controversy_level)"""
+
 HEADLINE_SENTIMENT_STREAM_SQL = SENTIMENT_MIX_SQL
 
 REFERENCE_SQL = {
@@ -611,4 +709,12 @@ REFERENCE_SQL = {
     "split_packed_metrics": SPLIT_PACKED_METRICS_SQL,
     "benchmark_return_year": BENCHMARK_RETURN_YEAR_SQL,
     "excess_return_year": EXCESS_RETURN_YEAR_SQL,
+    "match_reviews_to_companies": MATCH_REVIEWS_TO_COMPANIES_SQL,
+    "build_date_dimension": BUILD_DATE_DIMENSION_SQL,
+    "price_star": PRICE_STAR_SQL,
+    "build_trade_date_dimension": BUILD_TRADE_DATE_DIMENSION_SQL,
+    "history_star": HISTORY_STAR_SQL,
+    "history_vs_daily_reconcile": HISTORY_VS_DAILY_RECONCILE_SQL,
+    "company_star": COMPANY_STAR_SQL,
+    "risk_star": RISK_STAR_SQL,
 }
