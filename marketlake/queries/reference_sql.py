@@ -659,6 +659,80 @@ FROM risk_clean r
 LEFT JOIN dim_sector_risk s USING (sector) LEFT JOIN dim_industry_risk i USING (industry)
 LEFT JOIN dim_esg_level e USING (esg_level) LEFT JOIN dim_controversy_level c USING (controversy_level)"""
 
+_REVIEW_FIELDS = {
+    "name": _title(_strip(_nm('name'))),
+    "link": _strip(_nm('link')),
+    "description": _strip(_nm('description')),
+    "reviews": _sentinel(_nm('reviews')),
+    "ceo_count": _sentinel(_nm('ceo_count')),
+    "interview_count": _sentinel(_nm('interview_count')),
+    "salary": _sentinel(_nm('salary')),
+    "happiness": _strip(_nm('happiness')),
+    "ratings": _strip(_nm('ratings')),
+    "locations": _sentinel(_nm('locations')),
+    "roles": _sentinel(_nm('roles')),
+    "interview_experience": _strip(_nm('interview_experience')),
+    "interview_difficulty": _sentinel(_nm('interview_difficulty')),
+    "interview_duration": _sentinel(_nm('interview_duration')),
+    "employees": _sentinel(_nm('employees')),
+    "revenue": _title(_strip(_nm('revenue'))),
+    "website": _strip(_nm('website')),
+    "industry": _title(_strip(_nm('industry'))),
+    "headquarters": _title(_strip(_nm('headquarters'))),
+    "ceo_approval": _title(_strip(_nm('ceo_approval'))),
+}
+
+_REVIEW_STAR_CTE = f"""{COMPANY_ROWS_CTE},{REVIEW_ROWS_CTE},
+review_clean AS (
+  SELECT * FROM (
+    SELECT company_id, {_num(_nm('rating'))} AS rating, _row, {', '.join(f'{e} AS {c}' for c, e in _REVIEW_FIELDS.items())}
+    FROM matched)
+  WHERE company_id IS NOT NULL AND rating IS NOT NULL),
+review_ordered AS (SELECT *, row_number() OVER (ORDER BY _row, company_id) AS pos FROM review_clean),
+dim_review_industry AS (SELECT industry, row_number() OVER (ORDER BY min(pos)) AS review_industry_id
+                        FROM review_ordered WHERE industry IS NOT NULL GROUP BY industry),
+dim_headquarters AS (SELECT headquarters, row_number() OVER (ORDER BY min(pos)) AS headquarters_id
+                     FROM review_ordered WHERE headquarters IS NOT NULL GROUP BY headquarters),
+dim_ceo_approval AS (SELECT ceo_approval, row_number() OVER (ORDER BY min(pos)) AS ceo_approval_id
+                     FROM review_ordered WHERE ceo_approval IS NOT NULL GROUP BY ceo_approval)"""
+
+REVIEW_STAR_SQL = f"""WITH {_REVIEW_STAR_CTE}
+SELECT row_number() OVER (ORDER BY r.rating DESC, r.pos) AS review_id, r.company_id, r.rating, r.reviews, r.ceo_count,
+       r.interview_count, r.salary, r.description, r.happiness, r.ratings, r.locations, r.roles, r.interview_experience,
+       r.interview_difficulty, r.interview_duration, r.employees, r.revenue, r.website, i.review_industry_id,
+       h.headquarters_id, a.ceo_approval_id
+FROM review_ordered r
+LEFT JOIN dim_review_industry i USING (industry) LEFT JOIN dim_headquarters h USING (headquarters)
+LEFT JOIN dim_ceo_approval a USING (ceo_approval)"""
+
+BUILD_DIMENSIONS_SQL = f"""WITH {COMPANY_ROWS_CTE},{REVIEW_ROWS_CTE},{_RISK_FACT_CTE},{_PRICE_DIMS_CTE},{_HISTORY_CTE},
+company_dims AS (
+  SELECT 'dim_sector' AS dimension, sector_id AS id, sector AS value FROM ({_first_seen('company_rows', 'sector', 'sector_id')})
+  UNION ALL SELECT 'dim_industry', industry_id, industry FROM ({_first_seen('company_rows', 'industry', 'industry_id')})
+  UNION ALL SELECT 'dim_location', location_id, location FROM ({_first_seen('company_rows', 'location', 'location_id')})
+  UNION ALL SELECT 'dim_exchange', exchange_id, exchange FROM ({_first_seen('company_rows', 'exchange', 'exchange_id')})),
+review_clean AS (
+  SELECT * FROM (
+    SELECT company_id, {_num(_nm('rating'))} AS rating, _row, {', '.join(f'{e} AS {c}' for c, e in _REVIEW_FIELDS.items())}
+    FROM matched)
+  WHERE company_id IS NOT NULL AND rating IS NOT NULL),
+review_ordered AS (SELECT *, row_number() OVER (ORDER BY _row, company_id) AS pos FROM review_clean),
+review_dims AS (
+  SELECT 'dim_review_industry' AS dimension, row_number() OVER (ORDER BY min(pos)) AS id, industry AS value
+  FROM review_ordered WHERE industry IS NOT NULL GROUP BY industry
+  UNION ALL SELECT 'dim_headquarters', row_number() OVER (ORDER BY min(pos)), headquarters
+  FROM review_ordered WHERE headquarters IS NOT NULL GROUP BY headquarters
+  UNION ALL SELECT 'dim_ceo_approval', row_number() OVER (ORDER BY min(pos)), ceo_approval
+  FROM review_ordered WHERE ceo_approval IS NOT NULL GROUP BY ceo_approval)
+SELECT * FROM company_dims
+UNION ALL SELECT * FROM review_dims
+UNION ALL SELECT 'dim_sector_risk', sector_id, sector FROM dim_sector_risk
+UNION ALL SELECT 'dim_industry_risk', industry_id, industry FROM dim_industry_risk
+UNION ALL SELECT 'dim_esg_level', esg_level_id, esg_level FROM dim_esg_level
+UNION ALL SELECT 'dim_controversy_level', controversy_level_id, controversy_level FROM dim_controversy_level
+UNION ALL SELECT 'dim_symbol', symbol_id, symbol FROM dim_symbol
+UNION ALL SELECT 'dim_stock_ticker', ticker_id, ticker FROM dim_stock_ticker"""
+
 HEADLINE_SENTIMENT_STREAM_SQL = SENTIMENT_MIX_SQL
 
 REFERENCE_SQL = {
@@ -717,4 +791,6 @@ REFERENCE_SQL = {
     "history_vs_daily_reconcile": HISTORY_VS_DAILY_RECONCILE_SQL,
     "company_star": COMPANY_STAR_SQL,
     "risk_star": RISK_STAR_SQL,
+    "review_star": REVIEW_STAR_SQL,
+    "build_dimensions": BUILD_DIMENSIONS_SQL,
 }
