@@ -119,13 +119,16 @@ def to_utc_instant(c: Column) -> Column:
 
 
 def to_utc_day(c: Column) -> Column:
-    """The UTC calendar day of a document date-time, as the UTC-midnight timestamp.
+    """The UTC calendar day of a document date-time, as its UTC midnight.
 
-    ``'2020-03-02 22:00:00-05:00'`` gives 2020-03-03 00:00 UTC."""
+    ``'2020-03-02 22:00:00-05:00'`` gives 2020-03-03 00:00.  The value is a
+    ``timestamp_ntz`` holding the UTC wall clock, so it reads the same in a
+    session of any time zone."""
     secs = F.unix_seconds(to_utc_instant(c))
-    return F.timestamp_seconds(F.floor(secs / F.lit(86400)) * F.lit(86400))
+    day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
+    return day.cast("timestamp_ntz")
 
 
 def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+    """The calendar date of a UTC wall-clock timestamp (as made by to_utc_day)."""
+    return ts.cast("date")

@@ -82,12 +82,15 @@ def run_sentiment_stream(
     files_per_batch: int = 1,
     late_delay: str = "45 days",
     until_caught_up: bool = True,
+    state_partitions: int | None = None,
 ):
     """Start the stream over the Parquet files landing in ``source``.
 
     With ``until_caught_up`` the query processes everything available (in
     micro-batches of ``files_per_batch`` files, oldest first) and stops; otherwise
-    the running StreamingQuery is returned."""
+    the running StreamingQuery is returned.  ``state_partitions`` sets the
+    number of state partitions of a new checkpoint (a restarted query keeps the
+    number it was started with)."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     counts = sentiment_counts_stream(stream, late_delay)
 
@@ -103,7 +106,14 @@ def run_sentiment_stream(
         .queryName("headline_sentiment")
     )
     if until_caught_up:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()  # the query runs on a copy of the session's settings
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    if until_caught_up:
         query.awaitTermination()
-        return query
-    return writer.start()
+    return query

@@ -51,10 +51,10 @@ def test_to_utc_day_does_not_depend_on_session_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        secs = _eval(spark, lambda c: F.unix_seconds(fn.to_utc_day(c)), ["2020-03-02 22:00:00-05:00", "2020-03-02"])
+        got = _eval(spark, fn.to_utc_day, ["2020-03-02 22:00:00-05:00", "2020-03-02"])
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
-    assert secs == [1583193600, 1583107200]
+    assert got == [datetime.datetime(2020, 3, 3), datetime.datetime(2020, 3, 2)]
 
 
 def test_title_case_examples(spark):
