@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.frames import WHITESPACE, columns_of, text_of, without_names
+from marketlake.llm.frames import WHITESPACE, checkpointed, columns_of, text_of, without_names
 
 
 def normalized(text: Column) -> Column:
@@ -30,8 +30,9 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keyed = docs.withColumns({"_text": text, "_length": F.length(text)})
     lengths = keyed.groupBy("_length").agg(F.count("*").alias("_n")).where("_n > 1").select("_length")
     prefixed = keyed.withColumn("_prefix", F.xxhash64(F.substring("_text", 1, prefix)))
-    suspects = (
-        prefixed.join(lengths, "_length", "left_semi")
+    # Groups are counted before the texts join them, so that Spark can split the texts of a large group.
+    suspects = checkpointed(
+        prefixed.join(checkpointed(lengths), "_length", "left_semi")
         .groupBy("_length", "_prefix")
         .agg(F.count("*").alias("_suspects"))
         .where("_suspects > 1")
@@ -39,7 +40,7 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hashed = prefixed.join(suspects, ["_length", "_prefix"], "left").withColumn(
         "_hash", F.when(F.col("_suspects").isNotNull(), F.sha2("_text", 256))
     )
-    groups = (
+    groups = checkpointed(
         hashed.where("_hash is not null")
         .groupBy("_length", "_hash")
         .agg(F.min(id_col).alias("keep_id"), F.count("*").alias("group_size"))

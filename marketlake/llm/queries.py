@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from marketlake.llm import personal_data, toxicity
 from marketlake.llm.embedding_dedup import near_duplicate_vectors
 from marketlake.llm.exact_dedup import mark_exact_copies, normalized
-from marketlake.llm.frames import text_of
+from marketlake.llm.frames import checkpointed, text_of
 from marketlake.llm.packing import pack_documents
 from marketlake.llm.repeated_text import remove_repeated_passages
-from marketlake.llm.simhash_dedup import near_duplicates
+from marketlake.llm.simhash_dedup import group_fingerprints, with_fingerprint
 from marketlake.llm.site_lines import drop_boilerplate
 from marketlake.llm.source_mixing import plan_mix
 from marketlake.llm.url_filter import judge_urls
@@ -30,7 +30,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and the group of near-duplicates that it belongs to."""
-    found = near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = group_fingerprints(checkpointed(with_fingerprint(docs).drop("text")))
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
 
 

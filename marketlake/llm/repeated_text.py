@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.frames import columns_of, saved, text_of, without_names
+from marketlake.llm.frames import checkpointed, columns_of, saved, text_of, without_names
 
 GRAM = 8
 #: Suffixes handled together in each pass; the last pass looks at single ones.
@@ -80,12 +80,13 @@ def _sort_pass(texts: DataFrame, width: int, depth: int) -> tuple[DataFrame, Dat
 
     schema = "key binary, anchor long, nearest long, farthest long, shared long, whole long"
     rows = saved(texts.mapInArrow(blocks, schema), "suffix-blocks")
-    shared = rows.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
+    shared = checkpointed(rows.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared"))
     alive = saved(rows.join(shared, "shared", "left_semi").select(rows.columns), "suffix-groups")
-    whole = alive.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole")
+    whole = checkpointed(alive.groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole"))
     repeated, undecided = alive.join(whole, "whole", "left_semi"), alive.join(whole, "whole", "left_anti")
     block = ["key", "anchor", "nearest", "farthest"]
-    examples = repeated.join(undecided.select("shared").distinct(), "shared", "left_semi")
+    open_groups = checkpointed(undecided.select("shared").distinct())
+    examples = repeated.join(open_groups, "shared", "left_semi")
     examples = examples.groupBy("shared", "whole").agg(F.min(F.struct(*block)).alias("block")).select("block.*")
     return repeated, undecided.select(*block).union(examples)
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from marketlake.llm.frames import columns_of, text_of
 
 #: Words whose ids a worker remembers at once; beyond it, it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class WordIds(dict):

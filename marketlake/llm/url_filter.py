@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,10 +115,11 @@ def calibrated_threshold(scored: DataFrame, bins: int = 1000) -> float:
     if not accepted or not rejected:
         return 0.0
     best, threshold, a, r = 1.0, low, accepted, 0
-    for row in rows:
+    for row, above in pairwise(rows):
         a, r = a - row.a, r + row.r
         if a / accepted + r / rejected > best:
-            best, threshold = a / accepted + r / rejected, low + (row.bin + 1) * width
+            # In the middle of the gap between the two score ranges.
+            best, threshold = a / accepted + r / rejected, low + (row.bin + 1 + above.bin) / 2 * width
     return threshold
 
 
