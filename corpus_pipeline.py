@@ -20,8 +20,7 @@ from marketlake.llm.toxicity import mark_toxic, train_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below their language's toxicity threshold; the classifier learns from the table ``labels``."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    model = train_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return mark_toxic(docs, model).where("not toxic").select(*columns_of(docs))
 
 

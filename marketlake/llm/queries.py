@@ -57,8 +57,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document; a fifth of the documents, chosen by id, takes no part in training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.train_toxicity(docs.join(labels, "doc_id"), label_col="label")
+    labels = _table(spark, folder, "labels").where(~held_out)
+    model = toxicity.train_toxicity(docs, labels)
     scored = toxicity.mark_toxic(docs, model)
     return scored.select(
         "doc_id",
