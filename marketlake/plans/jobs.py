@@ -70,27 +70,40 @@ def validate_written(star: S.Star, written: dict[str, DataFrame], parents: dict[
     return (total or 0) == 0
 
 
-def publish_star(star: S.Star, store: TableStore, version: str, parents: dict[str, DataFrame] | None = None) -> PublishOutcome:
-    """Write, validate and (when valid and non-empty) publish one star.
+def build_star(star: S.Star, store: TableStore, version: str, parents: dict[str, DataFrame] | None = None) -> PublishOutcome:
+    """Write and validate one star without committing it; an empty star writes nothing.
 
     The star's cleaned rows feed every dimension and the fact, so they are
     persisted for the duration of the writes and computed once."""
-    if star.cleaned is not None:
-        star.cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = star.fact if star.cleaned is None else star.cleaned.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if rows.isEmpty():
+            return PublishOutcome(star.name, dict.fromkeys(star.tables(), 0), False)
         counts = write_star(star, store, version)
     finally:
         if star.cleaned is not None:
             star.cleaned.unpersist()
-    written = _written_star(star, store, version)
-    ok = counts[star.fact_name] > 0 and validate_written(star, written, parents or {})
-    entries = [(name, version, counts[name]) for name in star.tables()]
-    store.commit(entries, RUN, star.name)
-    if ok:
-        store.commit(entries, PUBLISHED, star.name)
+    ok = counts[star.fact_name] > 0 and validate_written(star, _written_star(star, store, version), parents or {})
     return PublishOutcome(star.name, counts, ok)
 
 
+def commit_run(store: TableStore, version: str, outcomes: list[PublishOutcome]) -> None:
+    """Commit all outcomes of one run at once: every built star as part of the run, valid ones also as published."""
+    rows = []
+    for outcome in outcomes:
+        if any(outcome.tables.values()):
+            for kind in (RUN, PUBLISHED) if outcome.published else (RUN,):
+                rows += [(name, version, kind, outcome.star, n) for name, n in outcome.tables.items()]
+    store.commit_rows(rows)
+
+
+def publish_star(star: S.Star, store: TableStore, version: str, parents: dict[str, DataFrame] | None = None) -> PublishOutcome:
+    """Write, validate and (when valid and non-empty) publish one star."""
+    outcome = build_star(star, store, version, parents)
+    commit_run(store, version, [outcome])
+    return outcome
+
+
 def outcomes_frame(spark: SparkSession, outcomes: list[PublishOutcome]) -> DataFrame:
     rows = [(o.star, name, n, o.published) for o in outcomes for name, n in o.tables.items()]
     return spark.createDataFrame(rows, "star string, table_name string, rows long, published boolean")
@@ -110,21 +123,30 @@ def build_stars(raw, company_fact: DataFrame | None = None) -> dict[str, S.Star]
 
 def star_publish(spark: SparkSession, raw, store: TableStore, version: str | None = None,
                  parallelism: int = 4) -> DataFrame:
-    """Build and publish each star; one row per table: (star, table_name, rows, published).
+    """Build all stars and publish the valid ones together; one row per table: (star, table_name, rows, published)."""
+    version = version or new_version()
+    outcomes = build_all_stars(raw, store, version, parallelism)
+    commit_run(store, version, outcomes)
+    return outcomes_frame(spark, outcomes)
+
+
+def build_all_stars(raw, store: TableStore, version: str, parallelism: int = 4) -> list[PublishOutcome]:
+    """Write and validate all five stars without committing them.
 
     The review star needs the company fact as built, so company and reviews
     run in that order; the risk, price and history stars are independent and
-    are published as concurrent Spark jobs beside them."""
-    version = version or new_version()
+    are built as concurrent Spark jobs beside them."""
 
     def company_then_reviews() -> list[PublishOutcome]:
-        company = publish_star(S.company_star(raw.read_ordered("company_info")), store, version)
+        company = build_star(S.company_star(raw.read_ordered("company_info")), store, version)
+        if not any(company.tables.values()):
+            return [company, PublishOutcome("reviews", {}, False)]
         company_written = store.read_version("fact_company_info", version).transform(ensure_table_order)
         reviews = S.review_star(raw.read_ordered("company_reviews"), company_written)
-        return [company, publish_star(reviews, store, version, {"fact_company_info": company_written})]
+        return [company, build_star(reviews, store, version, {"fact_company_info": company_written})]
 
     def one(build) -> Callable[[], list[PublishOutcome]]:
-        return lambda: [publish_star(build(), store, version)]
+        return lambda: [build_star(build(), store, version)]
 
     tasks = [
         company_then_reviews,
@@ -134,25 +156,24 @@ def star_publish(spark: SparkSession, raw, store: TableStore, version: str | Non
     ]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = [f.result() for f in [pool.submit(t) for t in tasks]]
-    return outcomes_frame(spark, [o for r in results for o in r])
+    return [o for r in results for o in r]
 
 
 def silver_refresh(spark: SparkSession, raw, store: TableStore, version: str | None = None) -> DataFrame:
     """Rebuild all silver outputs in dependency order into a new run.
 
     Company before reviews; each star published through its key checks; the
-    cleaned index written when it kept rows.  Returns (table_name, rows,
+    cleaned index written when it kept rows.  Everything is committed at once
+    when the whole run is finished, so readers never see a mixture of runs.  Returns (table_name, rows,
     written) for the 20 star tables and sp500_index_silver.  A rerun, or a
     restart after a stop, writes a new run with identical tables."""
     version = version or new_version()
-    published = star_publish(spark, raw, store, version)
+    outcomes = build_all_stars(raw, store, version)
     index = S.index_clean(raw.read_ordered("company_index"))
-    rows = store.write(INDEX_TABLE, index, version, order=[ROW], drop=[ROW])
-    store.commit([(INDEX_TABLE, version, rows)], RUN, "index")
-    if rows > 0:
-        store.commit([(INDEX_TABLE, version, rows)], PUBLISHED, "index")
-    index_row = spark.createDataFrame([(INDEX_TABLE, rows, rows > 0)], "table_name string, rows long, written boolean")
-    return published.select("table_name", "rows", F.col("published").alias("written")).unionByName(index_row)
+    rows = 0 if index.isEmpty() else store.write(INDEX_TABLE, index, version, order=[ROW], drop=[ROW])
+    outcomes.append(PublishOutcome("index", {INDEX_TABLE: rows}, rows > 0))
+    commit_run(store, version, outcomes)
+    return outcomes_frame(spark, outcomes).select("table_name", "rows", F.col("published").alias("written"))
 
 
 REPORTS = ["market_report", "stock_report", "sentiment_report", "index_series", "trailing_closes", "recent_ohlc"]
@@ -188,6 +209,11 @@ def report_refresh(
     version = new_version()
     silver_refresh(spark, raw, silver_store, version)
     silver = Silver.from_store(silver_store, kind=RUN)
-    outputs = report_outputs(ReportInputs(silver=silver, members=members, headlines=headlines))
+    inputs = ReportInputs(silver=silver, members=members, headlines=headlines)
+    # Relations that several reports read are written once, beside the reports, and read back.
+    for name in ("latest", "universe", "profile"):
+        report_store.write(f"shared_{name}", getattr(inputs, name)(), version)
+        inputs.replace(name, report_store.read_version(f"shared_{name}", version))
+    outputs = report_outputs(inputs)
     counts = report_store.publish(outputs, group="reports", version=version)
     return spark.createDataFrame([(name, counts[name]) for name in REPORTS], "report string, rows long")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import wraps
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,25 +34,6 @@ def _once(method):
     return wrapper
 
 
-def _shared(method):
-    """Like _once, and persisted when ``cache_shared`` is set: the relation feeds
-    several report outputs, so it is computed once instead of once per use.
-    Most are bounded by the index universe or the company list; the latest
-    bars are as large as the bar history and are kept in memory and on disk
-    (spilling), which is cheaper than cleaning the raw bars twice."""
-
-    @wraps(method)
-    def wrapper(self):
-        if method.__name__ not in self._built:
-            df = method(self)
-            if self.cache_shared:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-            self._built[method.__name__] = df
-        return self._built[method.__name__]
-
-    return wrapper
-
-
 @dataclass
 class ReportInputs:
     """The silver relations plus the member list and headlines the pages read."""
@@ -65,22 +45,19 @@ class ReportInputs:
     exclude: tuple[str, ...] = P.DEFAULT_EXCLUDED
     trend_window: int = 60
     trend_threshold: float = 5.0
-    cache_shared: bool = True
     _built: dict = field(default_factory=dict, repr=False, compare=False)
 
-    def release(self) -> None:
-        """Unpersist the shared relations."""
-        for df in self._built.values():
-            df.unpersist()
-        self._built.clear()
+    def replace(self, name: str, relation: DataFrame) -> None:
+        """Use ``relation`` for a relation of this name from now on, such as a written copy that several pages read."""
+        self._built[name] = relation
 
-    @_shared
+    @_once
     def latest(self) -> DataFrame:
         """Latest bar per (symbol, date); feeds both the yearly values and the panel,
         so the bar cleaning runs once."""
         return V.latest_bars(self.silver)
 
-    @_shared
+    @_once
     def universe(self) -> DataFrame:
         return V.price_universe(self.silver, self.members, self.start, self.exclude, self.latest())
 
@@ -97,7 +74,7 @@ class ReportInputs:
         u = self.universe()
         return P.price_trend(u, u.select("symbol").distinct(), self.trend_window, self.trend_threshold)
 
-    @_shared
+    @_once
     def profile(self) -> DataFrame:
         return V.company_profile(self.silver, self.value_year())
 
@@ -105,7 +82,7 @@ class ReportInputs:
     def eligible(self) -> DataFrame:
         return V.eligible_symbols(self.profile(), self.priced(), P.ohlc_complete_symbols(self.universe()))
 
-    @_shared
+    @_once
     def value_year(self) -> DataFrame:
         return V.company_value_year(self.silver, self.latest())
 

@@ -22,7 +22,7 @@ from marketlake.operators.documents import split_packed_metrics, unnest_price_do
 from marketlake.operators.keys import Group, attach_key, first_seen_dimension, number_rows
 from marketlake.operators.matching import match_reviews_to_companies
 from marketlake.sources.documents import document_map
-from marketlake.sources.tables import ROW, with_table_order
+from marketlake.sources.tables import ROW, order_block, with_table_order
 
 # Rows of one table-order bucket used as the coarse leading key when a fact is
 # numbered in table order (bounds the rows of one numbering task).
@@ -68,10 +68,6 @@ def _ensure(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
-def _order_bucket(c: Column) -> Column:
-    return F.shiftright(c, _ORDER_BUCKET_BITS)
-
-
 # ---------------------------------------------------------------- company star
 
 COMPANY_CATEGORIES = ["sector", "industry", "location", "exchange"]
@@ -114,7 +110,7 @@ def clean_company_rows(raw: DataFrame) -> DataFrame:
     )
     df = df.withColumns(cleaned)
     if not has_ids:
-        df = number_rows(df.drop("company_id"), "company_id", [Group(_order_bucket(F.col(ROW)))], [F.col(ROW)])
+        df = number_rows(df.drop("company_id"), "company_id", [Group(order_block(df, _ORDER_BUCKET_BITS))], [F.col(ROW)])
     keep = [c for c in COMPANY_FACT if not c.endswith("_id") or c == "company_id"]
     return df.select(*keep, *COMPANY_CATEGORIES, ROW)
 
@@ -244,7 +240,7 @@ def review_star(raw: DataFrame, company_fact: DataFrame) -> Star:
     fact = number_rows(
         fact,
         "review_id",
-        [Group(F.col("rating"), descending=True), Group(_order_bucket(F.col(ROW)))],
+        [Group(F.col("rating"), descending=True), Group(order_block(fact, _ORDER_BUCKET_BITS))],
         [F.col("rating").desc(), F.col(ROW).asc(), F.col("company_id").asc()],
     )
     return Star(

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,14 +46,6 @@ def _inputs(spark: SparkSession, tables_dir: str) -> ReportInputs:
     return ReportInputs(silver=V.Silver.from_raw(raw), members=raw.read("index_members"), headlines=raw.read("headlines"))
 
 
-def _shared_cleaning(star: S.Star) -> S.Star:
-    """Persist the star's cleaned rows: they feed the fact, every dimension and
-    the key counts, so one pass of the cleaning serves all of them."""
-    if star.cleaned is not None:
-        star.cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    return star
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -94,7 +85,7 @@ def split_packed_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fact_company_info built from the company profiles."""
-    return _shared_cleaning(S.company_star(_raw(spark, tables_dir).read_ordered("company_info"))).fact_table()
+    return S.company_star(_raw(spark, tables_dir).read_ordered("company_info")).fact_table()
 
 
 def match_reviews_to_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,22 +99,22 @@ def review_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fact_company_reviews built from reviews matched to the company fact."""
     raw = _raw(spark, tables_dir)
     companies = S.company_star(raw.read_ordered("company_info")).fact
-    return _shared_cleaning(S.review_star(raw.read_ordered("company_reviews"), companies)).fact_table()
+    return S.review_star(raw.read_ordered("company_reviews"), companies).fact_table()
 
 
 def risk_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fact_company_risk built from the ESG risk feed."""
-    return _shared_cleaning(S.risk_star(_raw(spark, tables_dir).read_ordered("company_risk_analysis"))).fact_table()
+    return S.risk_star(_raw(spark, tables_dir).read_ordered("company_risk_analysis")).fact_table()
 
 
 def price_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fact_stock_prices with symbol and date resolved."""
-    return _shared_cleaning(S.price_star(_raw(spark, tables_dir).read_ordered("company_stocks"))).resolved()
+    return S.price_star(_raw(spark, tables_dir).read_ordered("company_stocks")).resolved()
 
 
 def history_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fact_historical_stocks with ticker and date_only resolved."""
-    return _shared_cleaning(S.history_star(_raw(spark, tables_dir).read("company_historical_stocks"))).resolved()
+    return S.history_star(_raw(spark, tables_dir).read("company_historical_stocks")).resolved()
 
 
 def index_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,7 +262,7 @@ def priced_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark level by date, ascending."""
-    return P.index_series(price_universe(spark, tables_dir))
+    return P.index_series(P.benchmark_closes(_silver(spark, tables_dir).index))
 
 
 def close_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

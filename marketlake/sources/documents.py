@@ -14,7 +14,7 @@ def document_map(data: Column) -> Column:
     String values are kept exactly, numbers become their text, JSON null a null
     value; null input, invalid JSON or JSON that is not an object gives a null
     map, and ``{}`` an empty map."""
-    return F.from_json(data, DOCUMENT_MAP, {"mode": "PERMISSIVE"})
+    return F.from_json(data, DOCUMENT_MAP, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
 
 
 def scan_documents(raw: DataFrame, data_col: str = "data") -> DataFrame:

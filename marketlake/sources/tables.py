@@ -3,8 +3,8 @@
 Many cleaning rules depend on *table order* (first appearance numbers a
 dimension, the last profile row wins a name, the latest delivery wins a bar).
 Table order means files by name, then rows within a file.  ``with_table_order``
-captures it as a bigint ``_row`` column straight from the Parquet reader's row
-index, with no shuffle and no sort.
+captures it as a ``_row`` column straight from the Parquet reader's file path
+and row index, with no shuffle and no sort.
 
 ``TableStore`` keeps every written table version in its own folder and records
 completed writes in a commit log, so a group of tables (a star) becomes visible
@@ -19,21 +19,12 @@ import re
 import threading
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROW = "_row"
 
-# Bits of _row reserved for the row position inside one file when a table has
-# many files and the exact dense position is not needed.
-_FILE_ROW_BITS = 40
-
-# Up to this many files are ranked through a map literal; beyond it, through a
-# broadcast join with the (driver-listed, hence bounded) file list.
-_MAP_LITERAL_FILES = 2000
-
-
 def _normalise_path(c: Column) -> Column:
     return F.regexp_replace(c, r"^file:/+", "file:/")
 
@@ -43,41 +34,29 @@ def _normalise_path_text(p: str) -> str:
 
 
 def with_table_order(df: DataFrame, dense: bool = False, name: str = ROW) -> DataFrame:
-    """Add ``name`` (default ``_row``), a bigint that grows with table order.
-
-    ``df`` must come straight from a Parquet read.  With one file, or with
-    ``dense=True``, the value is the exact 0-based position in table order; with
-    ``dense=True`` and several files the per-file row counts are gathered first
-    (one small aggregation whose result has one row per file).  Otherwise the
-    file rank fills the high bits and the in-file row index the low bits.
-    """
-    files = sorted(_normalise_path_text(p) for p in df.inputFiles())
-    path = _normalise_path(F.col("_metadata.file_path"))
-    row_index = F.col("_metadata.row_index")
-    if len(files) <= 1:
-        return df.withColumn(name, row_index.cast("long"))
-    spark = df.sparkSession
-    if dense:
-        counts = {
-            _normalise_path_text(r["p"]): r["n"]
-            for r in df.groupBy(F.col("_metadata.file_path").alias("p")).count().withColumnRenamed("count", "n").collect()
-        }
-        base, offsets = 0, {}
-        for f in files:
-            offsets[f] = base
-            base += counts.get(f, 0)
-    else:
-        offsets = {f: i << _FILE_ROW_BITS for i, f in enumerate(files)}
-    if len(files) <= _MAP_LITERAL_FILES:
-        lookup = F.create_map(*[x for f in files for x in (F.lit(f), F.lit(offsets[f]).cast("long"))])
-        return df.withColumn(name, F.element_at(lookup, path) + row_index)
-    ranks = spark.createDataFrame([(f, offsets[f]) for f in files], "_file string, _file_base long")
-    tagged = df.withColumn("_file", path)
-    return (
-        tagged.join(F.broadcast(ranks), "_file")
-        .withColumn(name, F.col("_file_base") + row_index)
-        .drop("_file", "_file_base")
+    """Add ``name`` (default ``_row``), which grows with table order.
+
+    ``df`` must come straight from a Parquet read.  The value is the struct
+    (file path, row index in the file), which the reader supplies for any number
+    of files.  With ``dense=True`` it is the 0-based position in the table
+    instead: the rows of all earlier files are counted and added to the index."""
+    ordered = df.withColumn(
+        name, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
     )
+    if not dense:
+        return ordered
+    files = ordered.groupBy(F.col(name)["file"].alias("_file")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    tagged = ordered.join(offsets, F.col(name)["file"] == F.col("_file"))
+    return tagged.withColumn(name, F.col("_offset") + F.col(name)["index"]).drop("_file", "_offset")
+
+
+def order_block(df: DataFrame, bits: int, name: str = ROW) -> Column:
+    """The order column cut into blocks of 2 ** ``bits`` neighbouring rows."""
+    if isinstance(df.schema[name].dataType, T.StructType):
+        return F.struct(F.col(name)["file"].alias("file"), F.shiftright(F.col(name)["index"], bits).alias("block"))
+    return F.shiftright(F.col(name), bits)
 
 
 def ensure_table_order(df: DataFrame) -> DataFrame:
@@ -222,9 +201,12 @@ class TableStore:
 
     def commit(self, entries: list[tuple[str, str, int]], kind: str = PUBLISHED, group: str = "") -> None:
         """Make (table, version, rows) entries visible together with one append job."""
-        if not entries:
+        self.commit_rows([(name, version, kind, group, int(n)) for name, version, n in entries])
+
+    def commit_rows(self, rows: list[tuple[str, str, str, str, int]]) -> None:
+        """Make (table, version, kind, group, rows) entries visible together, whatever their kinds and groups."""
+        if not rows:
             return
-        rows = [(name, version, kind, group, int(n)) for name, version, n in entries]
         # Each commit is its own folder: concurrent jobs never share an output
         # path, and a commit is visible only once its write job has committed.
         out = f"{self.root}/{_LOG}/{new_version()}"

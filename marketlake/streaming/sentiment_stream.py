@@ -17,8 +17,9 @@ published and about 1% are re-delivered copies.  The stream
 
 Progress (source offsets, de-duplication and aggregation state) lives in the
 checkpoint folder: a restart after a stop continues where it left off, and a
-re-run micro-batch rewrites the same snapshot, so nothing is lost or counted
-twice.
+re-run micro-batch writes the same counts as a newer snapshot, so nothing is
+lost or counted twice.  Snapshots are named by time, so those of a query that
+starts with a new checkpoint follow the older ones.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from marketlake.functions.text import symbol_key
 from marketlake.operators.sentiment import NEGATIVE, POSITIVE, mix_columns
-from marketlake.sources.tables import PUBLISHED, TableStore
+from marketlake.sources.tables import PUBLISHED, TableStore, new_version
 
 MIX_TABLE = "headline_sentiment_counts"
 
@@ -95,7 +96,7 @@ def run_sentiment_stream(
     counts = sentiment_counts_stream(stream, late_delay)
 
     def write_snapshot(batch: DataFrame, epoch: int) -> None:
-        version = f"{epoch:012d}"
+        version = new_version()
         rows = store.write(MIX_TABLE, batch, version)
         store.commit([(MIX_TABLE, version, rows)], PUBLISHED, "stream")
 

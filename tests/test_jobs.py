@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake import queries
@@ -63,3 +64,51 @@ def test_report_refresh_rows(spark, data_dir):
     assert out["market_report"] == queries.market_report(spark, tables).count()
     assert out["stock_report"] == queries.stock_report(spark, tables).count()
     assert out["trailing_closes"] == queries.trailing_closes(spark, tables).count()
+
+
+class _Raw:
+    """Raw tables of which one can't be read, or is empty."""
+
+    def __init__(self, folder, broken=None, empty=None):
+        self.folder, self.broken, self.empty = folder, broken, empty
+
+    def read(self, name):
+        if name == self.broken:
+            raise OSError(f"{name} can't be read")
+        rows = self.folder.read(name)
+        return rows.limit(0) if name == self.empty else rows
+
+    def read_ordered(self, name):
+        self.read(name)
+        rows = self.folder.read_ordered(name)
+        return rows.where("false") if name == self.empty else rows
+
+
+def test_a_stopped_run_changes_nothing(spark, data_dir, workdir):
+    raw = ParquetFolder(spark, f"{data_dir}/sf0.001")
+    store = TableStore(spark, f"{workdir}/silver")
+    jobs.silver_refresh(spark, raw, store, "v1")
+    with pytest.raises(OSError):
+        jobs.silver_refresh(spark, _Raw(raw, broken="company_index"), store, "v2")
+    store.refresh()
+    assert {v for v, _ in store.versions(RUN).values()} == {"v1"}
+
+
+def test_an_empty_star_leaves_its_old_tables(spark, data_dir, workdir):
+    raw = ParquetFolder(spark, f"{data_dir}/sf0.001")
+    store = TableStore(spark, f"{workdir}/silver")
+    jobs.silver_refresh(spark, raw, store, "v1")
+    out = {r.table_name: r for r in jobs.silver_refresh(spark, _Raw(raw, empty="company_risk_analysis"), store, "v2").collect()}
+    assert (out["fact_company_risk"].rows, out["fact_company_risk"].written) == (0, False)
+    assert store.versions(RUN)["fact_company_risk"][0] == "v1" and store.read("fact_company_risk", RUN).count() > 0
+    assert store.versions(RUN)["fact_company_info"][0] == "v2"
+
+
+def test_replaced_inputs_give_new_results(spark, data_dir, workdir):
+    bars = spark.read.parquet(f"{data_dir}/sf0.001/company_stocks.parquet")
+    path = f"{workdir}/company_stocks.parquet"
+    bars.limit(50).write.parquet(path)
+    before = queries.price_star(spark, workdir).count()
+    bars.write.mode("overwrite").parquet(path)
+    assert queries.price_star(spark, workdir).count() > before
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == 0

@@ -95,3 +95,14 @@ def test_table_order_across_files(spark, workdir):
     assert sorted(r._row for r in with_table_order(df, dense=True).collect()) == list(range(6))
     sparse = [r.v for r in with_table_order(df).orderBy("_row").collect()]
     assert sparse == [5, 3, 9, 1, 8, 2]
+
+
+def test_tables_of_many_files_keep_their_order(spark, data_dir, workdir):
+    from marketlake import queries
+
+    names = ["company_info", "company_reviews", "company_historical_stocks", "company_stocks"]
+    for name in names:
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").coalesce(1).write.option("maxRecordsPerFile", 7 if name == "company_info" else 400).parquet(f"{workdir}/{name}.parquet")
+    for query in (queries.company_star, queries.review_star, queries.symbol_name_map, queries.unnest_price_documents, queries.price_star):
+        one, many = query(spark, f"{data_dir}/sf0.001"), query(spark, workdir)
+        assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect())), query.__name__
