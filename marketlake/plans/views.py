@@ -9,7 +9,7 @@ assigned, the table order it encodes) for prices, risk and history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import utc_date
@@ -309,12 +309,56 @@ def history_by_day(silver: Silver) -> DataFrame:
     return silver.history.groupBy("ticker", "date_only").agg(last.alias("_b")).select("ticker", "date_only", "_b.*")
 
 
-def history_vs_daily(silver: Silver) -> DataFrame:
-    """Closes of the historical and daily feeds for (symbol, date) pairs present in both."""
+def _daily_and_history_closes(silver: Silver) -> tuple[DataFrame, DataFrame]:
+    """(symbol, date, close) of the daily and of the historical feed."""
     daily = latest_bars(silver).select("symbol", "date", F.col("close").alias("daily_close"))
     hist = history_by_day(silver).select(
         F.col("ticker").alias("symbol"), F.col("date_only").alias("date"), F.col("close").alias("history_close")
     )
+    return daily, hist
+
+
+def reconcile_summary(silver: Silver, tolerance: float = 0.005001) -> DataFrame:
+    """Per symbol, the dates on which the two price feeds agree, differ, can't be compared, or stand alone.
+
+    Closes agree when at most ``tolerance`` apart; the default allows for a feed
+    that is rounded to cents."""
+    daily, hist = _daily_and_history_closes(silver)
+    days = daily.withColumn("_daily", F.lit(True)).join(hist.withColumn("_history", F.lit(True)), ["symbol", "date"], "full")
+    both = F.col("_daily").isNotNull() & F.col("_history").isNotNull()
+    apart = F.abs(F.col("history_close") - F.col("daily_close"))
+    return days.groupBy("symbol").agg(
+        F.count_if(both & (apart <= tolerance)).alias("agree"),
+        F.count_if(both & (apart > tolerance)).alias("differ"),
+        F.count_if(both & apart.isNull()).alias("undecided"),
+        F.count_if(F.col("_history").isNull()).alias("daily_only"),
+        F.count_if(F.col("_daily").isNull()).alias("history_only"),
+    )
+
+
+def yearly_volatility(silver: Silver, max_gap: int = 10) -> DataFrame:
+    """Annualised volatility in percent of each symbol and of the benchmark, per calendar year.
+
+    The sample standard deviation of the daily returns, times the square root of
+    252 trading days.  Levels that are not above 0 are passed over, and a return
+    over more than ``max_gap`` calendar days is left out."""
+    stocks = latest_bars(silver).select("symbol", "date", F.col("adj_close").alias("level"))
+    index = silver.index.groupBy("date").agg(F.max_by("sp500_index", ROW).alias("level"))
+    levels = stocks.unionByName(index.withColumn("symbol", F.lit(P.BENCHMARK))).where("level > 0 and date is not null")
+    series = Window.partitionBy("symbol").orderBy("date")
+    returns = levels.select(
+        "symbol",
+        F.year("date").alias("year"),
+        (F.col("level") / F.lag("level").over(series) - 1).alias("change"),
+        F.date_diff("date", F.lag("date").over(series)).alias("gap"),
+    ).where(F.col("gap") <= max_gap)
+    spread = F.when(F.count("change") > 1, F.stddev_samp("change") * (252**0.5) * 100)
+    return returns.groupBy("symbol", "year").agg(F.count("change").alias("returns"), spread.alias("volatility"))
+
+
+def history_vs_daily(silver: Silver) -> DataFrame:
+    """Closes of the historical and daily feeds for (symbol, date) pairs present in both."""
+    daily, hist = _daily_and_history_closes(silver)
     return daily.join(hist, ["symbol", "date"], "inner").select(
         "symbol", "date", "daily_close", "history_close",
         (F.col("history_close") - F.col("daily_close")).alias("diff"),
@@ -334,6 +378,8 @@ __all__ = [
     "first_overview_per_symbol",
     "history_by_day",
     "history_vs_daily",
+    "reconcile_summary",
+    "yearly_volatility",
     "latest_bars",
     "members",
     "price_universe",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake import functions as fn
 from marketlake.operators import prices as P
+from marketlake.operators import sentiment
 from marketlake.operators.columns import silver_header
 from marketlake.operators.documents import split_packed_metrics as _split
 from marketlake.operators.documents import unnest_price_documents as _unnest
@@ -226,6 +227,26 @@ def excess_return_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.excess_return_year(_silver(spark, tables_dir))
 
 
+def yearly_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly the benchmark and every symbol fluctuated in each year."""
+    return V.yearly_volatility(_silver(spark, tables_dir))
+
+
+def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On how many days the historical and the daily feed agree, per symbol."""
+    return V.reconcile_summary(_silver(spark, tables_dir))
+
+
+def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive, negative and neutral headlines per symbol and day."""
+    return sentiment.daily_sentiment(_raw(spark, tables_dir).read("headlines"))
+
+
+def recent_headlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five latest headlines of each symbol."""
+    return sentiment.recent_headlines(_raw(spark, tables_dir).read("headlines"))
+
+
 def return_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth or decline label of every yearly return."""
     return company_value_year(spark, tables_dir).select(
