@@ -14,8 +14,10 @@ from tokenizers import Tokenizer
 
 from marketlake.llm.frames import columns_of, text_of
 
-#: Words whose ids a worker remembers at once; beyond it, it starts afresh.
-REMEMBERED = 400_000
+#: Words whose ids a worker remembers: the first that it meets, which include the frequent ones.
+REMEMBERED = 250_000
+#: Texts that a worker handles at once.
+TEXTS = 1000
 
 
 class WordIds(dict):
@@ -37,8 +39,6 @@ class WordIds(dict):
         return np.array(ids, self.dtype).tobytes()
 
     def __missing__(self, utf8: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         word = utf8.decode(errors="replace")
         run = self.letters.match(word)
         if run is None or not run[0].lower().isalpha() or not unicodedata.is_normalized("NFC", word):
@@ -48,7 +48,8 @@ class WordIds(dict):
         else:
             small = word.lower() if word.isascii() else word.translate(self.characters)
             ids = self.packed([t.id for t in self.model.tokenize(small)])
-        self[utf8] = ids
+        if len(self) < REMEMBERED:
+            self[utf8] = ids
         return ids
 
 
@@ -84,7 +85,7 @@ def with_token_ids(docs: DataFrame, text_col: str, out: str, tokenizer_path: str
         dtype = id_type(tokenizer)
         end = b"" if end_id is None else np.array([end_id], dtype).tobytes()
         ids = WordIds(tokenizer, dtype)
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS) for whole in batches for at in range(0, len(whole), TEXTS)):
             packed = [b"".join(map(ids.__getitem__, text.split())) + end for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(packed, pa.binary())], names=names)
 
