@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -13,6 +14,17 @@ from marketlake.llm.tokens import id_type, with_token_ids
 WINDOW = 4096
 
 
+def wide_ids(ids: Column, tokenizer_path: str) -> Column:
+    """Packed ids as unsigned 32-bit integers, whatever the vocabulary."""
+    narrow = id_type(Tokenizer.from_file(tokenizer_path)).str
+
+    @F.pandas_udf("binary")
+    def widened(pieces: pd.Series) -> pd.Series:
+        return pieces.map(lambda piece: np.frombuffer(piece, narrow).astype("<u4").tobytes())
+
+    return widened(ids)
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -36,7 +48,8 @@ def pack_documents(
 
     Returns one row per piece: the id column, start (tokens of its document
     before it), length, doc_tokens (with the end token), sequence_id, offset
-    (its place in the window) and ids (little-endian unsigned 32-bit integers).
+    (its place in the window) and ids (little-endian unsigned integers, of 16 bits
+    if the vocabulary fits, else 32; see ``wide_ids``).
     A null text has the end token only, a null source is a source of its own,
     and rows that repeat an id are documents of their own."""
     docs = without_names(docs.select(F.col(id_col), F.col(text_col), source_key(source_col).alias("source_key")))
@@ -74,13 +87,9 @@ def pack_documents(
         (begin - F.col("sequence_id") * window).alias("offset"),
     )
 
-    @F.pandas_udf("binary")
-    def widened(ids):
-        return ids.map(lambda piece: np.frombuffer(piece, f"<u{width}").astype("<u4").tobytes())
-
     part = F.substring("ids", (F.col("start") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
     return (
         encoded.withColumn("doc_tokens", size)
         .join(pieces, "row")
-        .select(id_col, "start", "length", "doc_tokens", "sequence_id", "offset", widened(part).alias("ids"))
+        .select(id_col, "start", "length", "doc_tokens", "sequence_id", "offset", part.alias("ids"))
     )

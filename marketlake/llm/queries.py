@@ -16,7 +16,7 @@ from marketlake.llm import personal_data, toxicity
 from marketlake.llm.embedding_dedup import near_duplicate_vectors
 from marketlake.llm.exact_dedup import mark_exact_copies, normalized
 from marketlake.llm.frames import checkpointed, text_of
-from marketlake.llm.packing import pack_documents
+from marketlake.llm.packing import pack_documents, wide_ids
 from marketlake.llm.repeated_text import remove_repeated_passages
 from marketlake.llm.simhash_dedup import group_fingerprints, with_fingerprint
 from marketlake.llm.site_lines import drop_boilerplate
@@ -79,7 +79,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         "doc_id",
         F.col("start").cast("long"),
         F.col("length").cast("long"),
-        F.crc32("ids").alias("ids_crc32"),
+        F.crc32(wide_ids(F.col("ids"), path)).alias("ids_crc32"),
         "doc_tokens",
         F.col("sequence_id").cast("long"),
         F.col("offset").cast("long"),

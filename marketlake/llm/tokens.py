@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from marketlake.llm.frames import columns_of, text_of
 
 #: Words whose ids a worker remembers: the first that it meets, which include the frequent ones.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 #: Texts that a worker handles at once.
 TEXTS = 1000
 
