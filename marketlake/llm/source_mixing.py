@@ -45,13 +45,16 @@ def schedule(targets: DataFrame, bits: int = SLOT_BITS) -> DataFrame:
     """The slots of the mix: (_source, rank, slot), evenly interleaved.
 
     Slot t stands at the van der Corput point of t: its binary digits
-    reversed, after the point.  It belongs to the source whose stretch of the
-    cumulative targets holds that point, and ``rank`` counts the source's slots."""
+    reversed, after the point.  A source has as many points as its target fills,
+    the last one perhaps in part, from where its stretch of the cumulative
+    targets begins; ``rank`` counts its slots.  Sources whose stretches meet
+    within a slot share it, so that each source with a target has one."""
     n = 1 << bits
     before = F.coalesce(F.sum("target").over(Window.orderBy("_source").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     total = F.sum("target").over(Window.partitionBy())
-    edges = [F.ceil(F.try_divide(words, total) * n).cast("long") for words in (before, before + F.col("target"))]
-    stretches = targets.withColumns({"_from": edges[0], "_to": F.least(edges[1], F.lit(n))})
+    begin, filled = (F.try_divide(words, total) * n for words in (before, F.col("target")))
+    stretches = targets.withColumns({"_from": F.least(F.floor(begin), F.lit(n - 1)), "_filled": F.ceil(filled)})
+    stretches = stretches.withColumn("_to", F.least(F.col("_from") + F.col("_filled"), F.lit(n)))
     points = stretches.where("_from < _to").select("_source", F.explode(F.sequence("_from", F.col("_to") - 1)).alias("_point"))
     slot = F.conv(F.reverse(F.lpad(F.bin("_point"), bits, "0")), 2, 10).cast("long")
     ranked = points.withColumn("slot", slot)
@@ -72,8 +75,10 @@ def plan_mix(
     """Decide how much of every document a mix of the sources takes.
 
     Each source's documents, shuffled by a hash of their ids, form a stream of
-    words that repeats without end and is cut into blocks of one slot's words.
-    The source's slots in the schedule play its blocks in order.
+    words that repeats without end.  The mix takes the source's target from it,
+    rounded to whole words and cut into blocks of one slot's words, of which the
+    last may be shorter.  The source's slots in the schedule play its blocks in
+    order.
 
     Adds to ``docs``: size (words), source_size, target (words the source
     should give), taken (words of the document that the mix takes, repeats
@@ -94,10 +99,10 @@ def plan_mix(
     totals = checkpointed(bucket_totals(sized, ["_source"], "_bucket", "size"))
     sizes = totals.groupBy("_source").agg(F.sum("total").alias("source_size"))
     targets = checkpointed(source_targets(sizes, weights, most))
-    # At most 2 ** slot_bits slots, however large the corpus is.
+    # At most 2 ** slot_bits slots and one more for each source, however large the corpus is.
     slots = schedule(targets, slot_bits).groupBy("_source").agg(F.sort_array(F.collect_list(F.struct("rank", "slot"))).slot.alias("_slots"))
     words = F.sum("target").over(Window.partitionBy()) / (1 << slot_bits)
-    taken = F.least(F.round(F.coalesce(F.size("_slots"), F.lit(0)) * F.col("_words")), F.floor(F.col("source_size") * most))
+    taken = F.least(F.round("target"), F.floor(F.col("source_size") * most))
     sources = targets.withColumn("_words", words).join(slots, "_source", "left").withColumn("_taken", taken.cast("long"))
 
     placed = running_total(sized, ["_source"], "_bucket", ["_order", id_col, "size"], "size", "_start", totals)
