@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -17,10 +18,12 @@ from marketlake.llm.frames import checkpointed
 NEIGHBOURS = 256
 #: Vectors of one component that a task compares with each other at once.
 TILE = 1024
+#: The same for vectors in dense places, of which only the links are wanted.
+DENSE_TILE = 2048
 
 
 def passes_needed(n: int, cosine: float, recall: float = 0.999, neighbours: int = NEIGHBOURS) -> int:
-    """Passes after which a pair at the given cosine was compared with the given probability.
+    """Passes after which a pair at the given cosine was compared with the given probability, if vectors are spread evenly.
 
     Random hyperplanes put such a pair on the same side with probability p.
     Sorted by concatenated sides, vectors that agree in the first log2(n /
@@ -45,8 +48,21 @@ def _sides(vectors: np.ndarray, turn: int) -> np.ndarray:
     return (vectors @ planes > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64))
 
 
-def linked_neighbours(vectors: DataFrame, passes: int, cosine: float) -> DataFrame:
-    """Links (a, b) that join all pairs found, from (id, vector).
+def _window_depths(turn: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Per row of a sorted stretch, how many first sides a vector must share with it to surely lie in its window.
+
+    Undefined where the window reaches beyond the stretch."""
+    differ = (side[:-NEIGHBOURS] ^ side[NEIGHBOURS:]).astype(float)
+    shared = np.where(turn[:-NEIGHBOURS] == turn[NEIGHBOURS:], 62 - np.frexp(differ)[1], -1) + 1.0
+    beyond = np.full(min(NEIGHBOURS, len(side)), np.nan)
+    return np.maximum(np.r_[shared, beyond], np.r_[beyond, shared])
+
+
+def linked_neighbours(vectors: DataFrame, turns: range, cosine: float) -> DataFrame:
+    """Links (a, b) that join all pairs found in the passes ``turns``, from (id, vector).
+
+    Further rows, with b null, hold the ``depth`` of each vector's window in a
+    pass (see ``_window_depths``): the denser its surroundings, the deeper.
 
     Each pass sorts all vectors by their hash under its own hyperplanes and
     compares each one with its neighbours in that order.  Tasks take equal
@@ -57,12 +73,13 @@ def linked_neighbours(vectors: DataFrame, passes: int, cosine: float) -> DataFra
         for rows in batches:
             if len(rows):
                 unit, _ = _unit(rows["vector"])
-                for turn in range(passes):
+                for turn in turns:
                     yield pd.DataFrame({"turn": turn, "side": _sides(unit, turn), "id": rows["id"], "vector": rows["vector"]})
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
+        kept, seen = None, []
         for batch in batches:
+            seen.append([batch[c].to_numpy() for c in ("turn", "side", "id")])
             for at in range(0, len(batch), NEIGHBOURS):
                 rows = batch.iloc[at : at + NEIGHBOURS]
                 rows = rows if kept is None else pd.concat([kept, rows])
@@ -74,14 +91,73 @@ def linked_neighbours(vectors: DataFrame, passes: int, cosine: float) -> DataFra
                 place = np.argsort(order)
                 labels = merge_labels(np.arange(len(ids)), place[a], place[b])
                 linked = np.flatnonzero(labels != np.arange(len(ids)))
-                yield pd.DataFrame({"a": ids[order][labels[linked]], "b": ids[order][linked]})
+                yield pd.DataFrame({"a": ids[order][labels[linked]], "b": ids[order][linked], "depth": np.nan})
                 kept = rows.iloc[-NEIGHBOURS:]
+        if seen:
+            turn, side, ids = map(np.concatenate, zip(*seen, strict=True))
+            depth = _window_depths(turn, side)
+            known = ~np.isnan(depth)
+            yield pd.DataFrame({"a": ids[known], "b": pd.array([None] * known.sum(), "Int64"), "depth": depth[known]})
 
     kind = vectors.schema["vector"].dataType.simpleString()
     keys = vectors.mapInPandas(hashed, f"turn int, side long, id long, vector {kind}")
     # The id last: equal vectors in a dense group are still dealt to many tasks.
     ordered = keys.repartitionByRange("turn", "side", "id").sortWithinPartitions("turn", "side", "id")
-    return ordered.mapInPandas(compared, "a long, b long").distinct()
+    return ordered.mapInPandas(compared, "a long, b long, depth double")
+
+
+def linked_in_tiles(vectors: DataFrame, n: int, cosine: float) -> DataFrame:
+    """Links (a, b) that join all pairs among the ``n`` rows of (id, vector), each pair compared."""
+    tiles = ceil(n / DENSE_TILE)
+    tiled = vectors.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int").alias("tile"))
+    pairs = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("id")
+        unit, lengths = _unit(rows["vector"])
+        ids, tile = rows["id"].to_numpy(), rows["tile"].to_numpy()
+        low, high = (np.flatnonzero(tile == rows[c].iloc[0]) for c in ("low", "high"))
+        labels = np.arange(len(ids))
+        for at in range(0, len(low), NEIGHBOURS):
+            some = low[at : at + NEIGHBOURS]
+            a, b = np.nonzero((unit[some] @ unit[high].T >= cosine) & (lengths[some, None] == lengths[high]))
+            labels = merge_labels(labels, some[a], high[b])
+        joined = np.flatnonzero(labels != np.arange(len(ids)))
+        return pd.DataFrame({"a": ids[labels[joined]], "b": ids[joined]})
+
+    dealt = pairs.select("id", "vector", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    return dealt.groupBy("low", "high").applyInPandas(linked, "a long, b long")
+
+
+def linked_vectors(vectors: DataFrame, cosine: float, recall: float) -> DataFrame:
+    """Links (a, b) that join each pair at ``cosine`` or above with probability ``recall``, from (id, vector).
+
+    The first passes suffice for vectors that are spread evenly.  Where many lie
+    close together, a window covers less of a vector's surroundings.  The depth
+    of its windows tells how many passes it needs; vectors that had enough leave,
+    as their pairs are found from their side.  The others go through further
+    passes, or are all compared with each other once that copies them no more often."""
+    n = vectors.count()
+    turns, links = range(passes_needed(n, cosine, recall)), []
+    still = vectors.withColumns({"passes": F.lit(0).cast("long"), "depths": F.lit(0.0)})
+    while n:
+        found = checkpointed(linked_neighbours(still.select("id", "vector"), turns, cosine))
+        links.append(found.where("b is not null").select("a", "b"))
+        measured = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.count("*").alias("n"), F.sum("depth").alias("d"))
+        still = still.join(measured, "id", "left").select(
+            "id", "vector", (F.col("passes") + F.coalesce("n", F.lit(0))).alias("passes"), (F.col("depths") + F.coalesce("d", F.lit(0.0))).alias("depths")
+        )
+        together = F.pow(F.lit(1 - acos(cosine) / pi), F.try_divide("depths", F.col("passes")))
+        needed = log(1 - recall) / F.log1p(-F.least(together, F.lit(recall)))
+        still = still.withColumn("more", needed - F.col("passes")).where("more is null or more > 0")
+        still, before = checkpointed(still), n
+        n, more = still.agg(F.count("*"), F.coalesce(F.avg("more"), F.lit(1.0))).first()
+        # Passes that hardly settle any vector would not end.
+        if n and (n <= DENSE_TILE * max(more, 1) or n > 0.9 * before):
+            links.append(linked_in_tiles(still, n, cosine))
+            break
+        turns = range(turns.stop, turns.stop + ceil(more))
+    return reduce(DataFrame.union, links).distinct() if links else vectors.select(F.col("id").alias("a"), F.col("id").alias("b"))
 
 
 def count_links(members: DataFrame, cosine: float) -> DataFrame:
@@ -135,7 +211,7 @@ def near_duplicate_vectors(
     distinct = rows.where(usable).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     distinct = checkpointed(distinct.withColumn("node", F.monotonically_increasing_id()))
     candidates = distinct.select(F.col("node").alias("id"), "vector")
-    links = linked_neighbours(candidates, passes_needed(distinct.count(), cosine, recall), cosine)
+    links = linked_vectors(candidates, cosine, recall)
     members = checkpointed(distinct.join(connected_components(links), "node"))
     counts = count_links(members.select(F.col("node").alias("id"), "vector", "copies", "component"), cosine)
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -131,6 +131,23 @@ def test_embedding_groups_match_all_pairs(spark):
     assert [found[i].component_id for i in range(len(vectors))] == labels
 
 
+def test_embedding_pairs_within_a_dense_cluster(spark):
+    rng = np.random.default_rng(4)
+
+    def unit(x):
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    # All vectors have cosines near 0.8 with each other; the last 300 repeat others at about 0.905.
+    own = unit(rng.normal(size=(5000, 64)))
+    own[4700:] = unit(0.525 * own[:300] + 0.851 * own[4700:])
+    vectors = unit(np.eye(64)[0] * 0.8**0.5 + own * 0.2**0.5)
+    found = near_duplicate_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"))
+    links = np.argwhere(np.triu(vectors @ vectors.T >= 0.9, 1)).tolist()
+    expected = groups(len(vectors), links)
+    wrong = sum(r.component_id != expected[r.vec_id] for r in found.collect())
+    assert len(links) > 150 and wrong <= 0.001 * len(links)
+
+
 @pytest.mark.parametrize("operator", [mark_exact_copies, near_duplicates, remove_repeated_passages, drop_boilerplate])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
