@@ -66,6 +66,35 @@ def _card_number(match: Column) -> Column:
     return F.when(F.length(digits).between(16, 19), passes_luhn(digits)).otherwise(False)
 
 
+#: Characters of a bank account number (IBAN) by its country code, both included.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in the length of their country, so that a match ends there whatever follows."""
+    countries = [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}+" for n, codes in IBAN_LENGTHS.items()]
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(countries)})\b"
+
+
 KINDS = (
     Kind(
         "email",
@@ -83,7 +112,7 @@ KINDS = (
         0.6,
         "phone|call|tel|mobile|fax",
     ),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", passes_mod_97, 0.9, "iban|bank|account|konto"),
+    Kind("iban", _iban_pattern(), passes_mod_97, 0.9, "iban|bank|account|konto"),
     Kind(
         "ssn",
         r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
