@@ -18,11 +18,12 @@ def _line_hash(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, text_col: str, site_col: str, ratio: float, min_pages: int) -> DataFrame:
     """(_site, _lines): hashes of the lines that at least ``min_pages`` and more than ``ratio`` of a site's pages contain.
 
+    Pages of a site with the same lines are copies and count as one page.
     A site has at most (lines per page / ratio) of them, however many pages it has."""
     pages = docs.select(
         source_key(site_col).alias("_site"),
         F.array_distinct(F.transform(F.filter(F.split(text_of(text_col), "\n"), lambda x: F.trim(x) != ""), _line_hash)).alias("_found"),
-    )
+    ).distinct()
     # The site's total is counted as line null, in the same pass over the text.
     lines = pages.select("_site", F.explode(F.array_append("_found", F.lit(None).cast("long"))).alias("_line"))
     counts = checkpointed(lines.groupBy("_site", "_line").agg(F.count("*").alias("_n")).where(F.col("_line").isNull() | (F.col("_n") >= min_pages)))
@@ -37,7 +38,9 @@ def drop_boilerplate(
     """Remove lines found on more than ``ratio`` of their site's pages (and on ``min_pages`` or more) from every text.
 
     Lines are compared without spaces around them; blank lines stay, and a line
-    that a page repeats counts once for it.  Adds n_lines and n_dropped to
+    that a page repeats counts once for it.  Copies of a page, with all lines the
+    same, count as one page, so that a page does not lose its text for having
+    been copied.  Adds n_lines and n_dropped to
     ``docs``.  A null text stays null and has no lines; a null site is a site of
     its own.  Columns of ``docs`` named like the new ones, or beginning with an
     underscore, are left out."""

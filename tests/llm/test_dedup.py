@@ -116,6 +116,13 @@ def test_boilerplate_lines(spark):
     assert (found[21].text, found[21].n_lines, found[22].text) == (None, 0, "")
 
 
+def test_copied_pages_keep_their_lines(spark):
+    pages = [(i, "a", f"Menu\nown {i}") for i in range(20)] + [(20 + i, "a", "Menu\nstory\nend") for i in range(5)]
+    found = drop_boilerplate(spark.createDataFrame(pages, "doc_id long, source string, text string")).collect()
+    assert {r.text for r in found if r.doc_id >= 20} == {"story\nend"}
+    assert {r.text for r in found if r.doc_id < 20} == {f"own {i}" for i in range(20)}
+
+
 def test_embedding_groups_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
