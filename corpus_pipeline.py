@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlake.llm.exact_dedup import mark_exact_copies
-from marketlake.llm.frames import columns_of, saved
+from marketlake.llm.exact_dedup import mark_exact_copies, normalized
+from marketlake.llm.frames import columns_of, one_of_each, saved, text_of
 from marketlake.llm.packing import pack_documents
 from marketlake.llm.simhash_dedup import near_duplicates
 from marketlake.llm.source_mixing import mixed_documents
@@ -25,13 +26,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group with equal texts."""
-    return mark_exact_copies(docs).where("kept").select(*columns_of(docs))
+    """The first document of each group with equal texts, once even if its id repeats or is null."""
+    first = mark_exact_copies(docs).where("kept")
+    return one_of_each(first, F.col("keep_id"), F.sha2(normalized(text_of("text")), 256)).select(*columns_of(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group with nearly equal fingerprints."""
-    return near_duplicates(docs).where("doc_id <=> component_id").select(*columns_of(docs))
+    """The first document of each group with nearly equal fingerprints, once even if its id repeats or is null."""
+    first = near_duplicates(docs).where("doc_id <=> component_id")
+    return one_of_each(first, F.col("component")).select(*columns_of(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -49,6 +49,14 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def one_of_each(df: DataFrame, *group: Column) -> DataFrame:
+    """One row of each group of ``df``.
+
+    Rows are numbered before they are dealt out too, so a group sends at most one row from each task."""
+    nth = F.row_number().over(Window.partitionBy(*group).orderBy(*group))
+    return df.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
+
+
 def bucket_totals(df: DataFrame, group: list[str], bucket: str, value: str) -> DataFrame:
     """Per group and bucket, ``before``: the sum of ``value`` over the group's earlier buckets, and ``total``: its own."""
     totals = df.groupBy(*group, bucket).agg(F.sum(value).alias("total"))

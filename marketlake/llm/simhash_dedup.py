@@ -101,25 +101,28 @@ def _links_in_lists(positions: np.ndarray, shared: np.ndarray, prints: np.ndarra
 
 
 def group_fingerprints(marked: DataFrame, id_col: str = "doc_id", max_bits: int = 3) -> DataFrame:
-    """Add ``component_id``, the smallest id reachable over links of at most ``max_bits`` bits, to rows with ``simhash``."""
+    """Add ``component_id``, the smallest id reachable over links of at most ``max_bits`` bits, to rows with ``simhash``.
+
+    ``component`` is added too: the component's smallest fingerprint, which no
+    other component has even if ids repeat."""
     prints = checkpointed(marked.groupBy("simhash").agg(F.min(id_col).alias("_first")))
     components = connected_components(linked_fingerprints(prints, max_bits))
     labelled = prints.join(components, prints["simhash"] == components["node"], "left").select(
         "simhash", "_first", F.coalesce("component", "simhash").alias("_component")
     )
     smallest = labelled.groupBy("_component").agg(F.min("_first").alias("component_id"))
-    ids = checkpointed(labelled.join(smallest, "_component").select("simhash", "component_id"))
+    ids = checkpointed(labelled.join(smallest, "_component").select("simhash", "component_id", F.col("_component").alias("component")))
     return marked.join(ids, "simhash")
 
 
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """Add ``simhash`` and ``component_id`` (see ``with_fingerprint`` and ``group_fingerprints``).
+    """Add ``simhash``, ``component_id`` and ``component`` (see ``with_fingerprint`` and ``group_fingerprints``).
 
     Texts without words have fingerprint 0 and link like any other.  A null id
     is never a component's id unless all its ids are null.  Columns of ``docs``
     named like the new ones, or beginning with an underscore, are left out."""
-    docs = without_names(docs, "simhash", "component_id")
+    docs = without_names(docs, "simhash", "component_id", "component")
     grouped = group_fingerprints(with_fingerprint(docs, text_col, shingle), id_col, max_bits)
-    return grouped.select(*columns_of(docs), "simhash", "component_id")
+    return grouped.select(*columns_of(docs), "simhash", "component_id", "component")
