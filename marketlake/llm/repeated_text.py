@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.frames import checkpointed, columns_of, saved, text_of, without_names
 
 GRAM = 8
-#: Suffixes handled together in each pass; the last pass looks at single ones.
+#: Suffixes handled together in each pass, at most as many as the depth; the last pass looks at single ones.
 WIDTHS = (256, 16, 1)
 
 
@@ -24,10 +25,13 @@ def anchored_runs(text: bytes, depth: int) -> np.ndarray:
     A suffix's anchor is the 8-byte string with the lowest hash among those in
     its first ``depth`` bytes, the leftmost of equals.  It depends on those
     bytes alone, so equal suffixes stand at equal distances before their
-    anchors.  Neighbouring suffixes mostly share one and form a row."""
+    anchors.  Neighbouring suffixes mostly share one and form a row.  With a
+    ``depth`` below 8, each suffix is its own anchor."""
     starts = len(text) - depth + 1
     if starts <= 0:
         return np.empty((0, 3), np.int64)
+    if depth < GRAM:
+        return np.arange(starts)[:, None] * np.array([1, 0, 0])
     grams = np.ndarray(len(text) - GRAM + 1, "<u8", text, strides=(1,))
     ranks = ((grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
     # Lowest rank of each stretch of `span` strings, from running minima in blocks of that length.
@@ -112,14 +116,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     keyed = docs.withColumns({"_key": F.unhex(F.md5(F.concat_ws(":", F.col(id_col).cast("string"), text))), "_text": text.cast("binary")})
     texts, found = keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text")), []
     texts = texts.where(F.length("text") >= depth)
-    for width in WIDTHS:
+    for width in (w for w in WIDTHS if w <= depth):
         repeated, undecided = _sort_pass(texts, width, depth)
         found.append(repeated.select("key", (F.col("anchor") - F.col("farthest")).alias("start"), (F.col("anchor") - F.col("nearest") + depth).alias("end")))
         if width > 1:
             runs = undecided.distinct().groupBy("key").agg(F.flatten(F.collect_list(F.array("anchor", "nearest", "farthest"))).alias("runs"))
             texts = saved(texts.select("key", "text").join(runs, "key"), "repeating-texts")
 
-    spans = found[0].union(found[1]).union(found[2]).distinct().groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+    spans = reduce(DataFrame.union, found).distinct().groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
 
     @F.pandas_udf("struct<removed: array<struct<start: long, end: long>>, kept_bytes: binary>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -93,6 +93,16 @@ def covered(texts, depth):
         yield mask
 
 
+@pytest.mark.parametrize("depth", [5, 20, 120])
+def test_short_repeated_passages_match_all_substrings(spark, depth):
+    a, b = " ".join(words(60, 1)), " ".join(words(60, 2))
+    texts = [a[:300], "X" + a[3:200], b[:130] + a[40:170], b[1:125], "ab", "abcde", a[150:290]]
+    found = remove_repeated_passages(spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], DOCS), depth=depth).collect()
+    texts = [r.text.encode() for r in found]
+    for row, text, mask in zip(found, texts, covered(texts, depth), strict=True):
+        assert row.kept_bytes == np.frombuffer(text, np.uint8)[~mask].tobytes()
+
+
 def test_repeated_passages_match_all_substrings(spark):
     a, b = " ".join(words(200, 1)), " ".join(words(100, 2))
     texts = [a, a[:450] + "X" + a[451:], b + a[100:700], None, "", "a" * 900, "ab" * 500, a, a[:399], a[200:] + a[:650], b[:400], b[:401]]
