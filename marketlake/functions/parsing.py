@@ -121,14 +121,16 @@ def to_utc_instant(c: Column) -> Column:
 def to_utc_day(c: Column) -> Column:
     """The UTC calendar day of a document date-time, as its UTC midnight.
 
-    ``'2020-03-02 22:00:00-05:00'`` gives 2020-03-03 00:00.  The value is a
-    ``timestamp_ntz`` holding the UTC wall clock, so it reads the same in a
-    session of any time zone."""
-    secs = F.unix_seconds(to_utc_instant(c))
-    day = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
-    return day.cast("timestamp_ntz")
+    ``'2020-03-02 22:00:00-05:00'`` gives 2020-03-03 00:00 UTC.  The value is that
+    instant, whatever the session's time zone; ``utc_date`` gives its calendar date."""
+    return F.timestamp_seconds(_utc_days(to_utc_instant(c)) * 86400)
 
 
 def utc_date(ts: Column) -> Column:
-    """The calendar date of a UTC wall-clock timestamp (as made by to_utc_day)."""
-    return ts.cast("date")
+    """The calendar date of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(_utc_days(ts).cast("int"))
+
+
+def _utc_days(ts: Column) -> Column:
+    """Whole days from 1970-01-01 UTC to an instant."""
+    return F.floor(F.unix_seconds(ts) / F.lit(86400))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlake.functions.parsing import MISSING_ARRAY_SQL
 
@@ -50,9 +54,9 @@ def silver_header(table: str, name: str) -> str:
     return out
 
 
-def normalize_headers(df: DataFrame, table: str, keep: tuple[str, ...] = ("_row",)) -> DataFrame:
-    """Rename every column of raw feed ``table`` to its silver name (helper columns in ``keep`` stay)."""
-    return df.select(*[F.col(f"`{c}`").alias(c if c in keep else silver_header(table, c)) for c in df.columns])
+def normalize_headers(df: DataFrame, table: str) -> DataFrame:
+    """Rename every column of raw feed ``table`` to its silver name (helper columns, which begin with an underscore, stay)."""
+    return df.select(*[F.col(f"`{c}`").alias(c if c.startswith("_") else silver_header(table, c)) for c in df.columns])
 
 
 def _quote(name: str) -> str:
@@ -79,13 +83,19 @@ def select_existing(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[c for c in columns if c in present])
 
 
+def is_missing(df: DataFrame, column: str, empty_is_missing: bool = False) -> Column:
+    """Whether a value is null (or, optionally, the empty text)."""
+    c = F.col(column)
+    if empty_is_missing and isinstance(df.schema[column].dataType, StringType):
+        return c.isNull() | (c == "")
+    return c.isNull()
+
+
 def drop_incomplete(df: DataFrame, required: list[str], empty_is_missing: bool = False) -> DataFrame:
     """Drop rows missing any required value (optionally treating '' as missing)."""
-    cond = F.lit(True)
-    for c in required:
-        col = F.col(c)
-        ok = col.isNotNull()
-        if empty_is_missing and dict(df.dtypes)[c] == "string":
-            ok = ok & (col != "")
-        cond = cond & ok
-    return df.where(cond)
+    return df.where(~reduce(or_, [is_missing(df, c, empty_is_missing) for c in required]))
+
+
+def first_missing(df: DataFrame, required: list[str], empty_is_missing: bool = False) -> Column:
+    """The first of the ``required`` columns that a row lacks, or null: why ``drop_incomplete`` drops it."""
+    return F.coalesce(*[F.when(is_missing(df, c, empty_is_missing), c) for c in required])

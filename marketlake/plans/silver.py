@@ -3,7 +3,9 @@
 Each build is one lazy plan over its raw table (which carries ``_row``, its
 table order).  Cleaning is a single projection of native expressions; the only
 shuffles are the distinct values of the dimensions and the dense fact keys
-(see ``operators.keys.number_rows``).  A ``Star`` holds the fact, its
+(see ``operators.keys.number_rows``).  Each build types its rows first and then
+drops those that lack a required value; ``rejected_rows`` in ``plans.rejects``
+keeps what is dropped.  A ``Star`` holds the fact, its
 dimensions, and the key declarations that ``plans.checks`` validates before
 ``plans.jobs`` publishes it.
 """
@@ -24,10 +26,6 @@ from marketlake.operators.matching import match_reviews_to_companies
 from marketlake.sources.documents import document_map
 from marketlake.sources.tables import ROW, order_block, with_table_order
 
-# Rows of one table-order bucket used as the coarse leading key when a fact is
-# numbered in table order (bounds the rows of one numbering task).
-_ORDER_BUCKET_BITS = 20
-
 
 @dataclass
 class Star:
@@ -68,6 +66,16 @@ def _ensure(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
+def _helpers(df: DataFrame) -> list[str]:
+    """Columns that a build passes on untouched: the table order and others that begin with an underscore."""
+    return [c for c in df.columns if c.startswith("_")]
+
+
+def _symbol_stretch(symbol: Column) -> Group:
+    """Symbols by their first three letters: few values, in the same order."""
+    return Group(F.substring(symbol, 1, 3))
+
+
 # ---------------------------------------------------------------- company star
 
 COMPANY_CATEGORIES = ["sector", "industry", "location", "exchange"]
@@ -110,7 +118,7 @@ def clean_company_rows(raw: DataFrame) -> DataFrame:
     )
     df = df.withColumns(cleaned)
     if not has_ids:
-        df = number_rows(df.drop("company_id"), "company_id", [Group(order_block(df, _ORDER_BUCKET_BITS))], [F.col(ROW)])
+        df = number_rows(df.drop("company_id"), "company_id", [Group(order_block(df))], [F.col(ROW)])
     keep = [c for c in COMPANY_FACT if not c.endswith("_id") or c == "company_id"]
     return df.select(*keep, *COMPANY_CATEGORIES, ROW)
 
@@ -119,7 +127,8 @@ def company_star(raw: DataFrame) -> Star:
     """Company profiles into fact_company_info with sector, industry, location
     and exchange dimensions, numbered by first appearance in table order."""
     df = clean_company_rows(raw)
-    dims = {f"dim_{c}": first_seen_dimension(df, c, F.col(ROW), f"{c}_id") for c in COMPANY_CATEGORIES}
+    growing = {"location": lambda first: order_block(df, position=first)}
+    dims = {f"dim_{c}": first_seen_dimension(df, c, F.col(ROW), f"{c}_id", stretch=growing.get(c)) for c in COMPANY_CATEGORIES}
     fact = df
     for c in COMPANY_CATEGORIES:
         fact = attach_key(fact, dims[f"dim_{c}"], c, f"{c}_id")
@@ -173,6 +182,7 @@ REVIEW_TEXT = [
     "headquarters",
     "ceo_approval",
 ]
+REVIEW_REQUIRED = ["company_id", "rating"]
 REVIEW_DIMENSIONS = [
     ("dim_review_industry", "industry", "review_industry_id"),
     ("dim_headquarters", "headquarters", "headquarters_id"),
@@ -203,15 +213,15 @@ REVIEW_FACT = [
 ]
 
 
-def clean_review_rows(raw: DataFrame, company_fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(matched, kept): reviews matched to companies, and the cleaned kept rows.
-
-    The match uses the raw names; then missing tokens become null, rating is
-    numeric, other text is stripped (some columns title-cased, count columns
-    with 'nan'/'none' as null), and rows without company_id or rating are
-    dropped."""
+def matched_reviews(raw: DataFrame, company_fact: DataFrame) -> DataFrame:
+    """Reviews matched to companies by their raw names."""
     reviews = _ensure(normalize_headers(raw, "company_reviews"), {c: "string" for c in REVIEW_TEXT + ["rating"]})
-    matched = match_reviews_to_companies(reviews, company_fact)
+    return match_reviews_to_companies(reviews, company_fact)
+
+
+def typed_review_rows(matched: DataFrame) -> DataFrame:
+    """Matched reviews with missing tokens as null, a numeric rating and other
+    text stripped (some columns title-cased, count columns with 'nan'/'none' as null)."""
     df = null_missing_text(matched)
     cleaned: dict[str, Column] = {}
     for c in REVIEW_TEXT:
@@ -222,7 +232,13 @@ def clean_review_rows(raw: DataFrame, company_fact: DataFrame) -> tuple[DataFram
             s = null_sentinels(F.col(c))
         cleaned[c] = s
     cleaned["rating"] = to_number(F.col("rating"))
-    return matched, drop_incomplete(df.withColumns(cleaned), ["company_id", "rating"])
+    return df.withColumns(cleaned)
+
+
+def clean_review_rows(raw: DataFrame, company_fact: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(matched, kept): reviews matched to companies, and the typed ones that have a company_id and a rating."""
+    matched = matched_reviews(raw, company_fact)
+    return matched, drop_incomplete(typed_review_rows(matched), REVIEW_REQUIRED)
 
 
 def review_star(raw: DataFrame, company_fact: DataFrame) -> Star:
@@ -233,14 +249,18 @@ def review_star(raw: DataFrame, company_fact: DataFrame) -> Star:
     that order."""
     matched, df = clean_review_rows(raw, company_fact)
     first = F.struct(F.col(ROW), F.col("company_id"))
-    dims = {name: first_seen_dimension(df, value, first, id_col) for name, value, id_col in REVIEW_DIMENSIONS}
+    growing = {"headquarters": lambda seen: order_block(df, position=seen[ROW])}
+    dims = {
+        name: first_seen_dimension(df, value, first, id_col, stretch=growing.get(value))
+        for name, value, id_col in REVIEW_DIMENSIONS
+    }
     fact = df
     for name, value, id_col in REVIEW_DIMENSIONS:
         fact = attach_key(fact, dims[name], value, id_col)
     fact = number_rows(
         fact,
         "review_id",
-        [Group(F.col("rating"), descending=True), Group(order_block(fact, _ORDER_BUCKET_BITS))],
+        [Group(F.col("rating"), descending=True), Group(order_block(fact))],
         [F.col("rating").desc(), F.col(ROW).asc(), F.col("company_id").asc()],
     )
     return Star(
@@ -269,6 +289,7 @@ RISK_MEASURES = [
     "esg_percentile",
 ]
 RISK_TITLED = ["name", "sector", "industry", "esg_level", "controversy_level"]
+RISK_REQUIRED = ["symbol", "esg_risk_score", "sector", "industry"]
 RISK_DIMENSIONS = [
     ("dim_sector_risk", "sector", "sector_id"),
     ("dim_industry_risk", "industry", "industry_id"),
@@ -293,17 +314,13 @@ RISK_FACT = [
 ]
 
 
-def clean_risk_rows(raw: DataFrame) -> DataFrame:
-    """Cleaned ESG risk rows kept by the risk star (with ``_row``).
-
-    Measures are strict numbers; text is stripped and some columns title-cased;
-    the symbol is upper-cased.  Rows missing symbol, score, sector or industry
-    are dropped; second rows per symbol stay."""
+def typed_risk_rows(raw: DataFrame) -> DataFrame:
+    """ESG risk rows with strict numbers, stripped text (some columns title-cased) and upper-case symbols."""
     df = normalize_headers(null_missing_text(raw), "company_risk_analysis")
     df = _ensure(df, {c: "string" for c in RISK_MEASURES + RISK_TITLED + ["symbol"]})
     cleaned: dict[str, Column] = {c: to_number(F.col(c)) for c in RISK_MEASURES}
     for c in df.columns:
-        if c in RISK_MEASURES or c == ROW:
+        if c in RISK_MEASURES or c.startswith("_"):
             continue
         s = strip_text(F.col(c))
         if c in RISK_TITLED:
@@ -311,7 +328,13 @@ def clean_risk_rows(raw: DataFrame) -> DataFrame:
         if c == "symbol":
             s = F.upper(s)
         cleaned[c] = s
-    return drop_incomplete(df.withColumns(cleaned), ["symbol", "esg_risk_score", "sector", "industry"], empty_is_missing=True)
+    return df.withColumns(cleaned)
+
+
+def clean_risk_rows(raw: DataFrame) -> DataFrame:
+    """Typed ESG risk rows kept by the risk star (with ``_row``): those with
+    symbol, score, sector and industry.  Second rows per symbol stay."""
+    return drop_incomplete(typed_risk_rows(raw), RISK_REQUIRED, empty_is_missing=True)
 
 
 def risk_star(raw: DataFrame) -> Star:
@@ -322,7 +345,7 @@ def risk_star(raw: DataFrame) -> Star:
     fact = df
     for name, value, id_col in RISK_DIMENSIONS:
         fact = attach_key(fact, dims[name], value, id_col)
-    fact = number_rows(fact, "risk_id", [Group(F.col("symbol"))], [F.col("symbol").asc(), F.col(ROW).asc()])
+    fact = number_rows(fact, "risk_id", [_symbol_stretch(F.col("symbol"))], [F.col("symbol").asc(), F.col(ROW).asc()])
     return Star(
         name="risk",
         fact_name="fact_company_risk",
@@ -339,6 +362,7 @@ def risk_star(raw: DataFrame) -> Star:
 # ------------------------------------------------------------------ price star
 
 PRICE_MEASURES = ["adj_close", "close", "high", "low", "open", "volume"]
+PRICE_REQUIRED = ["date", "symbol", "adj_close"]
 PRICE_FACT = ["stock_price_id", "date_id", "symbol_id", "adj_close", "close", "high", "low", "open", "volume"]
 PRICE_RESOLVED = ["stock_price_id", "date_id", "symbol_id", "symbol", "date", *PRICE_MEASURES]
 
@@ -356,38 +380,38 @@ def calendar_parts(date: Column) -> dict[str, Column]:
     }
 
 
-def clean_price_rows(raw: DataFrame) -> DataFrame:
-    """Typed daily bars kept by the price star: (symbol, date, measures..., _row).
-
-    Measures are strict numbers, date is parsed, symbol is the canonical key;
-    rows without date, symbol or adj_close are dropped, repeats and restatements
-    stay."""
+def typed_price_rows(raw: DataFrame) -> DataFrame:
+    """Daily bars as (symbol, date, measures..., _row): strict numbers, parsed dates, canonical symbols."""
     df = normalize_headers(null_missing_text(raw), "company_stocks")
     df = _ensure(df, {c: "string" for c in PRICE_MEASURES + ["date", "symbol"]})
-    df = df.select(
+    return df.select(
         symbol_key(F.col("symbol")).alias("symbol"),
         to_day(F.col("date")).alias("date"),
         *[to_number(F.col(c)).alias(c) for c in PRICE_MEASURES],
-        F.col(ROW),
+        *_helpers(df),
     )
-    return drop_incomplete(df, ["date", "symbol", "adj_close"])
+
+
+def clean_price_rows(raw: DataFrame) -> DataFrame:
+    """Typed daily bars kept by the price star: those with date, symbol and
+    adj_close.  Repeats and restatements stay."""
+    return drop_incomplete(typed_price_rows(raw), PRICE_REQUIRED)
 
 
 def price_star(raw: DataFrame) -> Star:
     """The long daily-bar feed into fact_stock_prices with dim_date and dim_symbol.
 
-    stock_price_id follows symbol, date, then table order; it is numbered per
-    (symbol, year), groups of at most a few hundred bars, so no task ever holds
-    more than one symbol-year."""
+    stock_price_id follows symbol, date, then table order; it is numbered symbol by
+    symbol, and a symbol has one bar per trading day, repeats aside."""
     rows = clean_price_rows(raw)
     dim_date = first_seen_dimension(rows, "date", F.col(ROW), "date_id")
     dim_date = dim_date.select("date_id", "date", *[v.alias(k) for k, v in calendar_parts(F.col("date")).items()])
-    dim_symbol = first_seen_dimension(rows, "symbol", F.col(ROW), "symbol_id")
+    dim_symbol = first_seen_dimension(rows, "symbol", F.col(ROW), "symbol_id", stretch=lambda first: order_block(rows, position=first))
     fact = attach_key(attach_key(rows, dim_date, "date", "date_id"), dim_symbol, "symbol", "symbol_id")
     fact = number_rows(
         fact,
         "stock_price_id",
-        [Group(F.col("symbol")), Group(F.year("date"))],
+        [_symbol_stretch(F.col("symbol")), Group(F.col("symbol"))],
         [F.col("symbol").asc(), F.col("date").asc(), F.col(ROW).asc()],
     )
     return Star(
@@ -413,16 +437,19 @@ HISTORY_FACT = ["stock_id", "date_id", "ticker_id", "open", "high", "low", "clos
 HISTORY_RESOLVED = ["stock_id", "date_id", "ticker_id", "ticker", "date_only", "open", "high", "low", "close", "volume"]
 
 
-def document_rows(raw: DataFrame) -> DataFrame:
-    """Stored documents with ``doc_row`` (0-based table position) and ``data_map``."""
-    docs = raw if "doc_row" in raw.columns else with_table_order(raw.select("data"), dense=True, name="doc_row")
+def document_rows(raw: DataFrame, dense: bool = True) -> DataFrame:
+    """Stored documents with ``doc_row`` and ``data_map``.
+
+    ``doc_row`` is the 0-based table position; with ``dense=False`` it only grows
+    with it, which spares a count of all files."""
+    docs = raw if "doc_row" in raw.columns else with_table_order(raw.select("data"), dense=dense, name="doc_row")
     return docs.select("doc_row", document_map(F.col("data")).alias("data_map"))
 
 
 def price_cells(raw: DataFrame) -> DataFrame:
     """Typed cells of the stored documents (split_packed_metrics over valid cells),
     with ``_cell``, the order of cells: document, then key length, then key."""
-    cells = split_packed_metrics(valid_price_cells(unnest_price_documents(document_rows(raw))))
+    cells = split_packed_metrics(valid_price_cells(unnest_price_documents(document_rows(raw, dense=False))))
     return cells.withColumn("_cell", F.struct("doc_row", F.length("key").alias("key_length"), "key"))
 
 
@@ -430,8 +457,7 @@ def history_star(raw: DataFrame) -> Star:
     """Packed price documents into fact_historical_stocks with dim_stock_date and dim_stock_ticker.
 
     Cells without close are dropped; repeated documents give repeated rows.
-    stock_id follows ticker, trade_date, then cell order, numbered per
-    (ticker, year)."""
+    stock_id follows ticker, trade_date, then cell order."""
     cells = price_cells(raw).where(F.col("close").isNotNull())
     dim_date = first_seen_dimension(cells, "trade_date", F.col("_cell"), "date_id")
     only = utc_date(F.col("trade_date"))
@@ -439,13 +465,15 @@ def history_star(raw: DataFrame) -> Star:
         "date_id", "trade_date", only.alias("date_only"), F.year(only).alias("year"),
         F.month(only).alias("month"), F.dayofmonth(only).alias("day"),
     )
-    dim_ticker = first_seen_dimension(cells, "ticker", F.col("_cell"), "ticker_id")
+    dim_ticker = first_seen_dimension(
+        cells, "ticker", F.col("_cell"), "ticker_id", stretch=lambda first: order_block(cells, "doc_row", first["doc_row"])
+    )
     fact = attach_key(attach_key(cells, dim_date, "trade_date", "date_id"), dim_ticker, "ticker", "ticker_id")
     fact = fact.withColumn("date_only", only)
     fact = number_rows(
         fact,
         "stock_id",
-        [Group(F.col("ticker")), Group(F.year("date_only"))],
+        [_symbol_stretch(F.col("ticker")), Group(F.col("ticker"))],
         [F.col("ticker").asc(), F.col("trade_date").asc(), F.col("_cell").asc()],
     )
     return Star(
@@ -459,7 +487,7 @@ def history_star(raw: DataFrame) -> Star:
             ("fact_historical_stocks", "date_id", "dim_stock_date", "date_id"),
             ("fact_historical_stocks", "ticker_id", "dim_stock_ticker", "ticker_id"),
         ],
-        extracted=unnest_price_documents(document_rows(raw)),
+        extracted=unnest_price_documents(document_rows(raw, dense=False)),
         resolved_columns=HISTORY_RESOLVED,
         cleaned=cells,
     )
@@ -468,18 +496,23 @@ def history_star(raw: DataFrame) -> Star:
 # ----------------------------------------------------------------- index clean
 
 INDEX_COLUMNS = ["date", "sp500_index", "dividend", "earnings"]
+INDEX_REQUIRED = ["date", "sp500_index"]
 
 
-def index_clean(raw: DataFrame) -> DataFrame:
-    """Benchmark feed into a flat daily series (date, sp500_index, dividend, earnings, _row).
-
-    Strict numbers and dates; rows without date or level are dropped; repeats
-    stay and table order is kept in ``_row``."""
+def typed_index_rows(raw: DataFrame) -> DataFrame:
+    """Benchmark rows with strict numbers and dates."""
     df = normalize_headers(null_missing_text(raw), "company_index")
     df = _ensure(df, {c: "string" for c in INDEX_COLUMNS})
-    df = df.select(
+    return df.select(
         to_day(F.col("date")).alias("date"),
         *[to_number(F.col(c)).alias(c) for c in INDEX_COLUMNS[1:]],
-        F.col(ROW),
+        *_helpers(df),
     )
-    return drop_incomplete(df, ["date", "sp500_index"])
+
+
+def index_clean(raw: DataFrame) -> DataFrame:
+    """Benchmark feed into a flat daily series (date, sp500_index, dividend, earnings, _row).
+
+    Rows without date or level are dropped; repeats stay and table order is kept
+    in ``_row``."""
+    return drop_incomplete(typed_index_rows(raw), INDEX_REQUIRED)

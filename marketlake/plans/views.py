@@ -16,6 +16,7 @@ from marketlake.functions.parsing import utc_date
 from marketlake.functions.text import name_key, symbol_key
 from marketlake.operators import prices as P
 from marketlake.operators.ranking import group_mean_returns, top_k_per_year
+from marketlake.operators.series import annual_volatility, with_change
 from marketlake.plans import silver as S
 from marketlake.sources.tables import ROW
 
@@ -336,24 +337,27 @@ def reconcile_summary(silver: Silver, tolerance: float = 0.005001) -> DataFrame:
     )
 
 
+def symbol_levels(silver: Silver) -> DataFrame:
+    """(symbol, date, level): the adjusted close of each symbol's latest bars, if above 0."""
+    return latest_bars(silver).select("symbol", "date", F.col("adj_close").alias("level")).where("level > 0")
+
+
+def all_levels(silver: Silver) -> DataFrame:
+    """``symbol_levels`` and the benchmark's level of each date, as one more symbol."""
+    index = silver.index.groupBy("date").agg(F.max_by("sp500_index", ROW).alias("level")).where("level > 0")
+    return symbol_levels(silver).unionByName(index.withColumn("symbol", F.lit(P.BENCHMARK)))
+
+
 def yearly_volatility(silver: Silver, max_gap: int = 10) -> DataFrame:
     """Annualised volatility in percent of each symbol and of the benchmark, per calendar year.
 
     The sample standard deviation of the daily returns, times the square root of
     252 trading days.  Levels that are not above 0 are passed over, and a return
     over more than ``max_gap`` calendar days is left out."""
-    stocks = latest_bars(silver).select("symbol", "date", F.col("adj_close").alias("level"))
-    index = silver.index.groupBy("date").agg(F.max_by("sp500_index", ROW).alias("level"))
-    levels = stocks.unionByName(index.withColumn("symbol", F.lit(P.BENCHMARK))).where("level > 0 and date is not null")
-    series = Window.partitionBy("symbol").orderBy("date")
-    returns = levels.select(
-        "symbol",
-        F.year("date").alias("year"),
-        (F.col("level") / F.lag("level").over(series) - 1).alias("change"),
-        F.date_diff("date", F.lag("date").over(series)).alias("gap"),
-    ).where(F.col("gap") <= max_gap)
-    spread = F.when(F.count("change") > 1, F.stddev_samp("change") * (252**0.5) * 100)
-    return returns.groupBy("symbol", "year").agg(F.count("change").alias("returns"), spread.alias("volatility"))
+    returns = with_change(all_levels(silver), max_gap).where("change is not null")
+    return returns.groupBy("symbol", F.year("date").alias("year")).agg(
+        F.count("change").alias("returns"), annual_volatility(F.col("change")).alias("volatility")
+    )
 
 
 def history_vs_daily(silver: Silver) -> DataFrame:

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from marketlake import functions as fn
 from marketlake.operators import prices as P
-from marketlake.operators import sentiment
+from marketlake.operators import sentiment, series
 from marketlake.operators.columns import silver_header
 from marketlake.operators.documents import split_packed_metrics as _split
 from marketlake.operators.documents import unnest_price_documents as _unnest
 from marketlake.operators.documents import valid_price_cells as _valid
 from marketlake.operators.matching import match_reviews_to_companies as _match
 from marketlake.operators.sentiment import sentiment_mix as _mix
-from marketlake.plans import checks, jobs, reports, silver as S, views as V
+from marketlake.plans import checks, jobs, rejects, reports, silver as S, views as V
 from marketlake.plans.reports import ReportInputs
 from marketlake.session import scratch_folder
 from marketlake.sources.documents import scan_documents
@@ -173,6 +173,11 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.stage_counts(_all_stars(spark, tables_dir), index_raw, S.index_clean(raw.read_ordered("company_index")))
 
 
+def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that the silver builds drop, written to a quarantine table and counted by reason."""
+    return rejects.silver_rejects(_raw(spark, tables_dir), TableStore(spark, scratch_folder(spark, "rejects")))
+
+
 def header_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver column name of every raw header of the five flat feeds."""
     raw = _raw(spark, tables_dir)
@@ -232,6 +237,32 @@ def yearly_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.yearly_volatility(_silver(spark, tables_dir))
 
 
+def market_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rising and falling phases of the benchmark and of every symbol."""
+    return series.market_phases(V.all_levels(_silver(spark, tables_dir)))
+
+
+def crisis_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volatility before and during each crisis, deepest fall and recovery, for the benchmark and every symbol."""
+    return series.crisis_volatility(V.all_levels(_silver(spark, tables_dir)))
+
+
+def growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every company's growth over the last 1, 3, 5 and 10 years, ranked, and whether it was sustained."""
+    return series.growth_report(V.symbol_levels(_silver(spark, tables_dir)))
+
+
+def trend_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How prices went on after each past trend label."""
+    return series.trend_backtest(price_universe(spark, tables_dir))
+
+
+def news_price_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each symbol's price moved around its positive, negative and neutral headlines."""
+    headlines = sentiment.labelled_headlines(_raw(spark, tables_dir).read("headlines"))
+    return series.news_price_impact(headlines, V.symbol_levels(_silver(spark, tables_dir)))
+
+
 def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On how many days the historical and the daily feed agree, per symbol."""
     return V.reconcile_summary(_silver(spark, tables_dir))

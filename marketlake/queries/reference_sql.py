@@ -735,6 +735,86 @@ UNION ALL SELECT 'dim_stock_ticker', ticker_id, ticker FROM dim_stock_ticker"""
 
 HEADLINE_SENTIMENT_STREAM_SQL = SENTIMENT_MIX_SQL
 
+_LEVELS_CTE = f"""{PRICE_ROWS_CTE},{INDEX_ROWS_CTE},
+levels AS (
+  SELECT symbol, date, adj_close AS level FROM latest WHERE adj_close > 0
+  UNION ALL
+  SELECT 'S&P 500', date, level FROM (SELECT date, arg_max(sp500_index, _row) AS level FROM index_rows GROUP BY date)
+  WHERE level > 0),
+returns AS (
+  SELECT *, level / lag(level) OVER s - 1 AS change, date - lag(date) OVER s AS gap FROM levels
+  WINDOW s AS (PARTITION BY symbol ORDER BY date))"""
+
+YEARLY_VOLATILITY_SQL = f"""WITH {_LEVELS_CTE}
+SELECT symbol, CAST(year(date) AS INTEGER) AS year, count(*) AS returns, stddev_samp(change) * sqrt(252) * 100 AS volatility
+FROM returns WHERE gap <= 10 GROUP BY ALL"""
+
+CRISIS_VOLATILITY_SQL = f"""WITH {_LEVELS_CTE},
+crises AS (
+  SELECT *, first - (last - first + 1) AS since FROM (VALUES
+    ('pandemic', DATE '2020-02-20', DATE '2020-06-30'), ('war', DATE '2022-02-24', DATE '2022-06-30')) c(crisis, first, last)),
+volatility AS (
+  SELECT crisis, symbol, any_value(first) AS first, any_value(last) AS last,
+         count(*) FILTER (WHERE date < first) AS n_before, count(*) FILTER (WHERE date >= first) AS n_during,
+         stddev_samp(change) FILTER (WHERE date < first) * sqrt(252) * 100 AS volatility_before,
+         stddev_samp(change) FILTER (WHERE date >= first) * sqrt(252) * 100 AS volatility_during
+  FROM returns JOIN crises ON date BETWEEN since AND last WHERE gap <= 10 GROUP BY crisis, symbol),
+fall AS (
+  SELECT v.*,
+         (SELECT arg_max(level, date) FROM levels l WHERE l.symbol = v.symbol AND l.date < v.first) AS base,
+         (SELECT min(level) FROM levels l WHERE l.symbol = v.symbol AND l.date BETWEEN v.first AND v.last) AS low
+  FROM volatility v WHERE n_before >= 2 AND n_during >= 2),
+lowest AS (
+  SELECT f.*, (SELECT min(date) FROM levels l WHERE l.symbol = f.symbol AND l.date BETWEEN f.first AND f.last AND l.level = f.low) AS low_date
+  FROM fall f)
+SELECT crisis, symbol, volatility_before, volatility_during, volatility_during / NULLIF(volatility_before, 0) AS volatility_ratio,
+       (low / base - 1) * 100 AS worst_pct, low_date,
+       (SELECT min(date) FROM levels l WHERE l.symbol = w.symbol AND l.date > low_date AND l.level >= base AND low < base) AS recovery_date
+FROM lowest w"""
+
+GROWTH_REPORT_SQL = f"""WITH {PRICE_ROWS_CTE},
+yearly AS (
+  SELECT symbol, year(date) AS year, max(date) AS date, arg_max(adj_close, date) AS price FROM latest
+  WHERE adj_close > 0 GROUP BY symbol, year(date)),
+horizons AS (SELECT unnest([1, 3, 5, 10]) AS years),
+pairs AS (
+  SELECT years, e.symbol, s.date AS start_date, e.date AS end_date, e.price / s.price AS times, s.year AS first, e.year AS last
+  FROM horizons, yearly e JOIN yearly s ON s.symbol = e.symbol AND s.year = e.year - years
+  WHERE e.year = (SELECT max(year) FROM yearly))
+SELECT CAST(years AS INTEGER) AS years,
+       CAST(row_number() OVER (PARTITION BY years ORDER BY (times - 1) * 100 DESC, symbol) AS INTEGER) AS rank,
+       symbol, start_date, end_date, (times - 1) * 100 AS growth_pct, (pow(times, 1.0 / years) - 1) * 100 AS annual_growth_pct,
+       years = (SELECT count(*) FROM yearly a JOIN yearly b ON b.symbol = a.symbol AND b.year = a.year + 1 AND b.price > a.price
+                WHERE a.symbol = p.symbol AND a.year BETWEEN p.first AND p.last - 1) AS sustained
+FROM pairs p"""
+
+TREND_BACKTEST_SQL = f"""WITH {UNIVERSE_CTE},
+numbered AS (
+  SELECT symbol, close, row_number() OVER (PARTITION BY symbol ORDER BY date) AS n FROM universe WHERE close IS NOT NULL),
+judged AS (
+  SELECT c.symbol, (c.close / f.close - 1) * 100 AS trend_pct, (l.close / c.close - 1) * 100 AS later_pct
+  FROM numbered c JOIN numbered f ON f.symbol = c.symbol AND f.n = c.n - 59 JOIN numbered l ON l.symbol = c.symbol AND l.n = c.n + 60
+  WHERE f.close <> 0 AND c.close <> 0)
+SELECT symbol, {_trend('trend_pct')} AS trend, count(*) AS days, avg(later_pct) AS avg_later_pct,
+       100.0 * count(*) FILTER (WHERE later_pct > 0) / count(*) AS rise_pct
+FROM judged GROUP BY ALL"""
+
+NEWS_PRICE_IMPACT_SQL = f"""WITH {PRICE_ROWS_CTE},
+prices AS (SELECT symbol, date, adj_close FROM latest WHERE adj_close > 0),
+news AS (
+  SELECT headline_id, any_value({_symbol('symbol')}) AS symbol, any_value(CAST(published_at AS DATE)) AS day,
+         any_value(CASE label WHEN 'Positivo' THEN 'positive' WHEN 'Negativo' THEN 'negative' ELSE 'neutral' END) AS sentiment
+  FROM headlines GROUP BY headline_id),
+days AS (SELECT symbol, day, sentiment, count(*) AS n FROM news GROUP BY ALL),
+reactions AS (
+  SELECT d.symbol, sentiment, day, any_value(n) AS n,
+         arg_max(adj_close, date) FILTER (WHERE date < day) AS p0, arg_min(adj_close, date) FILTER (WHERE date > day) AS p1
+  FROM days d JOIN prices p ON p.symbol = d.symbol AND p.date BETWEEN day - 10 AND day + 10
+  GROUP BY d.symbol, sentiment, day)
+SELECT symbol, sentiment, CAST(sum(n) AS BIGINT) AS headlines, sum(n * (p1 / p0 - 1) * 100) / sum(n) AS avg_reaction_pct,
+       100.0 * sum(CASE WHEN (p1 / p0 - 1) * 100 > 0 THEN n ELSE 0 END) / sum(n) AS rise_pct
+FROM reactions WHERE p0 IS NOT NULL AND p1 IS NOT NULL GROUP BY symbol, sentiment"""
+
 REFERENCE_SQL = {
     "to_number": TO_NUMBER_SQL,
     "to_int_or_zero": TO_INT_OR_ZERO_SQL,
@@ -793,4 +873,9 @@ REFERENCE_SQL = {
     "risk_star": RISK_STAR_SQL,
     "review_star": REVIEW_STAR_SQL,
     "build_dimensions": BUILD_DIMENSIONS_SQL,
+    "yearly_volatility": YEARLY_VOLATILITY_SQL,
+    "crisis_volatility": CRISIS_VOLATILITY_SQL,
+    "growth_report": GROWTH_REPORT_SQL,
+    "trend_backtest": TREND_BACKTEST_SQL,
+    "news_price_impact": NEWS_PRICE_IMPACT_SQL,
 }

@@ -52,11 +52,14 @@ def with_table_order(df: DataFrame, dense: bool = False, name: str = ROW) -> Dat
     return tagged.withColumn(name, F.col("_offset") + F.col(name)["index"]).drop("_file", "_offset")
 
 
-def order_block(df: DataFrame, bits: int, name: str = ROW) -> Column:
-    """The order column cut into blocks of 2 ** ``bits`` neighbouring rows."""
+def order_block(df: DataFrame, name: str = ROW, position: Column | None = None, bits: int = 20) -> Column:
+    """Which block of 2 ** ``bits`` neighbouring rows a row lies in, by the order column ``name`` of ``df``.
+
+    ``position`` is an expression that holds such an order value, by default the column itself."""
+    position = F.col(name) if position is None else position
     if isinstance(df.schema[name].dataType, T.StructType):
-        return F.struct(F.col(name)["file"].alias("file"), F.shiftright(F.col(name)["index"], bits).alias("block"))
-    return F.shiftright(F.col(name), bits)
+        return F.struct(position["file"].alias("file"), F.shiftright(position["index"], bits).alias("block"))
+    return F.shiftright(position, bits)
 
 
 def ensure_table_order(df: DataFrame) -> DataFrame:
