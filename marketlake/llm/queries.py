@@ -16,6 +16,7 @@ from marketlake.llm import personal_data, toxicity
 from marketlake.llm.embedding_dedup import near_duplicate_vectors
 from marketlake.llm.exact_dedup import mark_exact_copies, normalized
 from marketlake.llm.frames import checkpointed, text_of
+from marketlake.llm.lexical_search import search
 from marketlake.llm.packing import pack_documents, wide_ids
 from marketlake.llm.repeated_text import remove_repeated_passages
 from marketlake.llm.simhash_dedup import group_fingerprints, with_fingerprint
@@ -121,6 +122,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by the weight of common words."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by site rules or by the language models."""
     judged = judge_urls(_table(spark, folder, "pages").select("page_id", "url"))
