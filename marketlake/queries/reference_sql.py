@@ -751,7 +751,7 @@ FROM returns WHERE gap <= 10 GROUP BY ALL"""
 
 CRISIS_VOLATILITY_SQL = f"""WITH {_LEVELS_CTE},
 crises AS (
-  SELECT *, first - (last - first + 1) AS since FROM (VALUES
+  SELECT *, first - CAST(last - first + 1 AS INTEGER) AS since FROM (VALUES
     ('pandemic', DATE '2020-02-20', DATE '2020-06-30'), ('war', DATE '2022-02-24', DATE '2022-06-30')) c(crisis, first, last)),
 volatility AS (
   SELECT crisis, symbol, any_value(first) AS first, any_value(last) AS last,
