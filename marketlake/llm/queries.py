@@ -16,6 +16,7 @@ from marketlake.llm import personal_data, toxicity
 from marketlake.llm.embedding_dedup import near_duplicate_vectors
 from marketlake.llm.exact_dedup import mark_exact_copies, normalized
 from marketlake.llm.frames import checkpointed, text_of
+from marketlake.llm.hidden_markov import score_texts
 from marketlake.llm.lexical_search import search
 from marketlake.llm.packing import pack_documents, wide_ids
 from marketlake.llm.repeated_text import remove_repeated_passages
@@ -127,6 +128,13 @@ def best_documents(spark: SparkSession, folder: str) -> DataFrame:
     return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document's text is; a tenth of the documents, chosen by id, is not learnt from."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return score_texts(docs.withColumn("held_out", held_out), ~F.col("held_out"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by site rules or by the language models."""
     judged = judge_urls(_table(spark, folder, "pages").select("page_id", "url"))
