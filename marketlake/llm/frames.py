@@ -50,10 +50,11 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def one_of_each(df: DataFrame, *group: Column) -> DataFrame:
-    """One row of each group of ``df``.
+    """One row of each group of ``df``: always the same, unless rows are equal in all columns.
 
     Rows are numbered before they are dealt out too, so a group sends at most one row from each task."""
-    nth = F.row_number().over(Window.partitionBy(*group).orderBy(*group))
+    sortable = [F.col("`" + f.name.replace("`", "``") + "`") for f in df.schema if "map<" not in f.dataType.simpleString()]
+    nth = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64(*sortable)))
     return df.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components, merge_labels
-from marketlake.llm.frames import checkpointed, columns_of, text_of, without_names
+from marketlake.llm.frames import checkpointed, columns_of, saved, text_of, without_names
 
 SEED = 42
 BYTES = 8
@@ -124,5 +124,6 @@ def near_duplicates(
     is never a component's id unless all its ids are null.  Columns of ``docs``
     named like the new ones, or beginning with an underscore, are left out."""
     docs = without_names(docs, "simhash", "component_id", "component")
-    grouped = group_fingerprints(with_fingerprint(docs, text_col, shingle), id_col, max_bits)
+    marked = saved(with_fingerprint(docs, text_col, shingle), "fingerprints")
+    grouped = group_fingerprints(marked, id_col, max_bits)
     return grouped.select(*columns_of(docs), "simhash", "component_id", "component")
