@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.exact_dedup import mark_exact_copies, normalized
-from marketlake.llm.frames import columns_of, one_of_each, saved, text_of
+from marketlake.llm.exact_dedup import without_exact_copies
+from marketlake.llm.frames import columns_of, one_of_each, saved
 from marketlake.llm.packing import pack_documents
 from marketlake.llm.simhash_dedup import near_duplicates
 from marketlake.llm.source_mixing import mixed_documents
@@ -27,8 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group with equal texts, once even if its id repeats or is null."""
-    first = mark_exact_copies(docs).where("kept")
-    return one_of_each(first, F.col("keep_id"), F.sha2(normalized(text_of("text")), 256)).select(*columns_of(docs))
+    return without_exact_copies(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
