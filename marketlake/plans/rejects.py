@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.parsing import null_missing, to_day, to_number
 from marketlake.operators.columns import first_missing
 from marketlake.operators.documents import cell_fault, unnest_price_documents
 from marketlake.plans import silver as S
@@ -47,6 +48,41 @@ def rejected_rows(raw) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: Text columns that the builds read as dates or numbers.
+PARSED = {
+    "company_stocks": ["date", *S.PRICE_MEASURES],
+    "company_index": S.INDEX_COLUMNS,
+    "company_info": ["id", "founded", "employees", "marketcap"],
+    "company_reviews": ["rating"],
+    "company_risk_analysis": [
+        "full_time_employees",
+        "total_esg_risk_score",
+        "environment_risk_score",
+        "governance_risk_score",
+        "social_risk_score",
+        "controversy_score",
+        "esg_risk_percentile",
+    ],
+}
+
+
+def lost_values(raw) -> DataFrame:
+    """(table_name, column_name, text, rows): texts that look like a value but are read as missing, and how often they occur.
+
+    Texts that stand for a missing value aren't lost.  Each table is read once."""
+
+    def lost(column: str) -> Column:
+        text = F.col(column)
+        value = to_day(text) if column == "date" else to_number(text)
+        return F.struct(F.lit(column).alias("column_name"), F.when(value.isNull(), null_missing(text)).alias("text"))
+
+    parts = [
+        raw.read(table).select(F.lit(table).alias("table_name"), F.inline(F.array(*map(lost, columns)))).where("text is not null")
+        for table, columns in PARSED.items()
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name", "text").agg(F.count("*").alias("rows"))
+
+
 def silver_rejects(raw, store: TableStore) -> DataFrame:
     """Write all rejected rows to the table ``rejected_rows`` and count them: (job, reason, rows)."""
     store.publish({QUARANTINE: rejected_rows(raw)}, group="rejects")

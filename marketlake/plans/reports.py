@@ -117,6 +117,32 @@ def recommendations(inputs: ReportInputs) -> DataFrame:
     return profile.join(trend, "symbol", "left").select("symbol", d.alias("_d")).select("symbol", "_d.*")
 
 
+def eligibility_gaps(inputs: ReportInputs) -> DataFrame:
+    """(symbol, missing, company_name): every requirement of the report pages that a company fails.
+
+    'member' (of the index), 'prices', 'ohlc', 'name', 'return', 'esg' and 'rating'
+    can each apply to a profiled company; a member without a profile only lacks that."""
+    profile, members = inputs.profile(), inputs.member_symbols()
+    held = [(members, "member"), (inputs.priced(), "prices"), (P.ohlc_complete_symbols(inputs.universe()), "ohlc")]
+    known = profile.select("symbol", "company_name", "annual_return", "esg_risk_score", "rating")
+    for symbols, name in held:
+        known = known.join(symbols.select("symbol", F.lit(True).alias(name)), "symbol", "left")
+    member = F.col("member").isNotNull()
+    name = F.col("company_name")
+    gaps = {
+        "member": ~member,
+        "prices": member & F.col("prices").isNull(),
+        "ohlc": member & F.col("ohlc").isNull(),
+        "name": name.isNull() | (name == ""),
+        "return": F.col("annual_return").isNull(),
+        "esg": F.col("esg_risk_score").isNull(),
+        "rating": F.col("rating").isNull(),
+    }
+    missing = F.array_compact(F.array(*[F.when(fails, gap) for gap, fails in gaps.items()]))
+    unprofiled = members.join(profile, "symbol", "left_anti").select("symbol", F.lit("profile").alias("missing"), F.lit(None).cast("string").alias("company_name"))
+    return known.select("symbol", F.explode(missing).alias("missing"), "company_name").unionByName(unprofiled)
+
+
 STOCK_REPORT_COLUMNS = [
     "symbol", "company_name", "sector", "industry", "employees", "description", "rating", "rating_band",
     "esg_risk_score", "esg_band", "year_high", "year_low", "annual_return", "trend_pct", "trend",

@@ -342,10 +342,14 @@ def symbol_levels(silver: Silver) -> DataFrame:
     return latest_bars(silver).select("symbol", "date", F.col("adj_close").alias("level")).where("level > 0")
 
 
+def benchmark_levels(silver: Silver) -> DataFrame:
+    """(date, level): the benchmark's last level of each date in table order, if above 0."""
+    return silver.index.groupBy("date").agg(F.max_by("sp500_index", ROW).alias("level")).where("level > 0")
+
+
 def all_levels(silver: Silver) -> DataFrame:
-    """``symbol_levels`` and the benchmark's level of each date, as one more symbol."""
-    index = silver.index.groupBy("date").agg(F.max_by("sp500_index", ROW).alias("level")).where("level > 0")
-    return symbol_levels(silver).unionByName(index.withColumn("symbol", F.lit(P.BENCHMARK)))
+    """``symbol_levels``, and ``benchmark_levels`` as one more symbol."""
+    return symbol_levels(silver).unionByName(benchmark_levels(silver).withColumn("symbol", F.lit(P.BENCHMARK)))
 
 
 def yearly_volatility(silver: Silver, max_gap: int = 10) -> DataFrame:

@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from marketlake import functions as fn
 from marketlake.operators import prices as P
-from marketlake.operators import sentiment, series
+from marketlake.operators import employers, sentiment, series, signals
 from marketlake.operators.columns import silver_header
 from marketlake.operators.documents import split_packed_metrics as _split
 from marketlake.operators.documents import unnest_price_documents as _unnest
 from marketlake.operators.documents import valid_price_cells as _valid
 from marketlake.operators.matching import match_reviews_to_companies as _match
 from marketlake.operators.sentiment import sentiment_mix as _mix
-from marketlake.plans import checks, jobs, rejects, reports, silver as S, views as V
+from marketlake.plans import checks, jobs, mart, rejects, reports, silver as S, views as V
 from marketlake.plans.reports import ReportInputs
 from marketlake.session import scratch_folder
 from marketlake.sources.documents import scan_documents
@@ -178,6 +178,11 @@ def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects.silver_rejects(_raw(spark, tables_dir), TableStore(spark, scratch_folder(spark, "rejects")))
 
 
+def lost_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts that strict parsing turns into missing values, and how often."""
+    return rejects.lost_values(_raw(spark, tables_dir))
+
+
 def header_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver column name of every raw header of the five flat feeds."""
     raw = _raw(spark, tables_dir)
@@ -263,6 +268,35 @@ def news_price_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.news_price_impact(headlines, V.symbol_levels(_silver(spark, tables_dir)))
 
 
+def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many companies carry each day's market move."""
+    silver = _silver(spark, tables_dir)
+    return signals.market_breadth(V.symbol_levels(silver).withColumnRenamed("level", "price"), V.benchmark_levels(silver))
+
+
+def price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a company's price or volume left its usual range, with the day's headlines."""
+    bars = V.latest_bars(_silver(spark, tables_dir)).where("adj_close > 0")
+    return signals.price_alerts(bars.select("symbol", "date", F.col("adj_close").alias("price"), "volume"), daily_sentiment(spark, tables_dir))
+
+
+def recommendation_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What following each recommendation month by month would have earned, beside the benchmark."""
+    silver = _silver(spark, tables_dir)
+    prices = V.symbol_levels(silver).withColumnRenamed("level", "price")
+    return signals.recommendation_portfolio(prices, V.benchmark_levels(silver), V.company_risk_lookup(silver))
+
+
+def company_day_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every company's trading days, written as a mart and read back from it; no rows if it couldn't be published."""
+    silver = _silver(spark, tables_dir)
+    bars = V.latest_bars(silver).where("adj_close > 0").select("symbol", "date", "adj_close", "volume")
+    overview = V.first_overview_per_symbol(V.company_overview(silver))
+    days = mart.company_days(bars, V.benchmark_levels(silver), overview, daily_sentiment(spark, tables_dir))
+    store = TableStore(spark, scratch_folder(spark, "mart"))
+    return store.read(mart.MART) if mart.publish_mart(days, store) else days.limit(0)
+
+
 def reconcile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On how many days the historical and the daily feed agree, per symbol."""
     return V.reconcile_summary(_silver(spark, tables_dir))
@@ -422,9 +456,19 @@ def eligible_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _inputs(spark, tables_dir).eligible()
 
 
+def employer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How employees judge each listed company, beside all reviewed employers."""
+    return employers.employer_scores(_raw(spark, tables_dir).read("company_reviews"), _silver(spark, tables_dir).company)
+
+
 # ------------------------------------------------------------------- reports
 
 
+def eligibility_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every requirement of the report pages that a company fails."""
+    return reports.eligibility_gaps(_inputs(spark, tables_dir))
+
+
 def market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest year's top five symbols, industries and sectors."""
     return reports.market_report(_inputs(spark, tables_dir))

@@ -107,6 +107,16 @@ def _trend(pct: str) -> str:
     return f"(CASE WHEN {pct} >= 5 THEN 'ALCISTA' WHEN {pct} <= -5 THEN 'BAJISTA' WHEN {pct} IS NOT NULL THEN 'NEUTRA' END)"
 
 
+# Decision, colour and rule of a symbol by trend, ret and esg.
+_RECOMMENDATION = """CASE WHEN (trend IS NULL OR trend = 'NEUTRA') AND ret > 10 AND (esg IS NULL OR esg < 20) THEN 'COMPRA|green|rule1'
+         WHEN (trend IS NULL OR trend = 'NEUTRA') AND (ret < 0 OR esg > 35) THEN 'EVITAR|red|rule2'
+         WHEN (trend IS NULL OR trend = 'NEUTRA') THEN 'NEUTRA|black|rule3'
+         WHEN trend = 'ALCISTA' AND ret > 20 AND (esg IS NULL OR esg < 30) THEN 'COMPRA FUERTE|green|rule4'
+         WHEN trend = 'ALCISTA' THEN 'MANTENER|orange|rule5'
+         WHEN trend = 'BAJISTA' AND esg > 30 AND (ret IS NULL OR ret < 0) THEN 'VENTA / EVITAR|red|rule6'
+         WHEN trend = 'BAJISTA' THEN 'MANTENER|orange|rule7' END"""
+
+
 # ------------------------------------------------------------- shared relations
 
 PRICE_ROWS_CTE = f"""
@@ -240,13 +250,7 @@ decision AS (
   FROM profile p LEFT JOIN trend t USING (symbol)),
 recommend AS (
   SELECT symbol, trend_pct, trend,
-    CASE WHEN (trend IS NULL OR trend = 'NEUTRA') AND ret > 10 AND (esg IS NULL OR esg < 20) THEN 'COMPRA|green|rule1'
-         WHEN (trend IS NULL OR trend = 'NEUTRA') AND (ret < 0 OR esg > 35) THEN 'EVITAR|red|rule2'
-         WHEN (trend IS NULL OR trend = 'NEUTRA') THEN 'NEUTRA|black|rule3'
-         WHEN trend = 'ALCISTA' AND ret > 20 AND (esg IS NULL OR esg < 30) THEN 'COMPRA FUERTE|green|rule4'
-         WHEN trend = 'ALCISTA' THEN 'MANTENER|orange|rule5'
-         WHEN trend = 'BAJISTA' AND esg > 30 AND (ret IS NULL OR ret < 0) THEN 'VENTA / EVITAR|red|rule6'
-         WHEN trend = 'BAJISTA' THEN 'MANTENER|orange|rule7' END AS d
+    {_RECOMMENDATION} AS d
   FROM decision)"""
 
 SENTIMENT_CTE = f"""
@@ -815,6 +819,111 @@ SELECT symbol, sentiment, CAST(sum(n) AS BIGINT) AS headlines, sum(n * (p1 / p0
        100.0 * sum(CASE WHEN (p1 / p0 - 1) * 100 > 0 THEN n ELSE 0 END) / sum(n) AS rise_pct
 FROM reactions WHERE p0 IS NOT NULL AND p1 IS NOT NULL GROUP BY symbol, sentiment"""
 
+MARKET_BREADTH_SQL = f"""WITH {_LEVELS_CTE},
+judged AS (
+  SELECT date, level, lag(level) OVER s AS before, row_number() OVER s AS n,
+         avg(level) OVER (PARTITION BY symbol ORDER BY date ROWS 199 PRECEDING) AS mean,
+         max(level) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 251 PRECEDING AND 1 PRECEDING) AS highest,
+         min(level) OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN 251 PRECEDING AND 1 PRECEDING) AS lowest
+  FROM levels WHERE symbol <> 'S&P 500' WINDOW s AS (PARTITION BY symbol ORDER BY date))
+SELECT j.date, count(*) AS symbols, count(*) FILTER (WHERE j.level > before) AS rising, count(*) FILTER (WHERE j.level < before) AS falling,
+       100.0 * count(*) FILTER (WHERE n >= 200 AND j.level > mean * (1 + 1e-9)) / NULLIF(count(*) FILTER (WHERE n >= 200), 0) AS above_average_pct,
+       count(*) FILTER (WHERE n >= 252 AND j.level > highest) AS new_highs,
+       count(*) FILTER (WHERE n >= 252 AND j.level < lowest) AS new_lows, any_value(b.level) AS index_level
+FROM judged j LEFT JOIN levels b ON b.symbol = 'S&P 500' AND b.date = j.date GROUP BY j.date"""
+
+_DAILY_SENTIMENT_CTE = f"""{SENTIMENT_CTE.rsplit('sentiment AS', 1)[0].replace('any_value(label) AS label', 'any_value(label) AS label, any_value(CAST(published_at AS DATE)) AS day')}
+daily AS (
+  SELECT symbol, day, count(*) AS headlines, count(*) FILTER (WHERE label = 'Positivo') AS positive,
+         count(*) FILTER (WHERE label = 'Negativo') AS negative
+  FROM headline_once WHERE symbol IS NOT NULL GROUP BY symbol, day)"""
+
+DAILY_SENTIMENT_SQL = f"WITH {_DAILY_SENTIMENT_CTE} SELECT *, headlines - positive - negative AS neutral FROM daily"
+
+PRICE_ALERTS_SQL = f"""WITH {PRICE_ROWS_CTE},{_DAILY_SENTIMENT_CTE},
+bars AS (
+  SELECT symbol, date, volume, adj_close / lag(adj_close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS change
+  FROM latest WHERE adj_close > 0),
+judged AS (
+  SELECT *, count(change) OVER w AS known, stddev_samp(change) OVER w AS spread, avg(volume) OVER w AS mean FROM bars
+  WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
+SELECT j.symbol, date, change * 100 AS return_pct, change / NULLIF(spread, 0) AS move, volume / NULLIF(mean, 0) AS volume_ratio,
+       COALESCE(headlines, 0) AS headlines, COALESCE(positive, 0) AS positive, COALESCE(negative, 0) AS negative
+FROM judged j LEFT JOIN daily d ON d.symbol = j.symbol AND d.day = j.date
+WHERE known = 60 AND (abs(change / NULLIF(spread, 0)) > 3 OR volume / NULLIF(mean, 0) > 5)"""
+
+COMPANY_DAY_MART_SQL = f"""WITH {_LEVELS_CTE},{COMPANY_ROWS_CTE},{_DAILY_SENTIMENT_CTE},
+days AS (
+  SELECT symbol, date, adj_close, volume, lag(date) OVER s AS last_date, lag(adj_close) OVER s AS last_price
+  FROM latest WHERE adj_close > 0 WINDOW s AS (PARTITION BY symbol ORDER BY date)),
+news AS (
+  SELECT d.symbol, d.date, sum(headlines) AS headlines, sum(positive) AS positive, sum(negative) AS negative
+  FROM days d JOIN daily n ON n.symbol = d.symbol AND n.day <= d.date AND n.day > COALESCE(d.last_date, d.date - 1) GROUP BY d.symbol, d.date)
+SELECT d.symbol, d.date, sector_name AS sector, industry_name AS industry, adj_close, volume, (adj_close / last_price - 1) * 100 AS return_pct,
+       (b.level / a.level - 1) * 100 AS market_return_pct, CAST(COALESCE(headlines, 0) AS BIGINT) AS headlines,
+       CAST(COALESCE(positive, 0) AS BIGINT) AS positive, CAST(COALESCE(negative, 0) AS BIGINT) AS negative
+FROM days d LEFT JOIN news n ON n.symbol = d.symbol AND n.date = d.date LEFT JOIN overview_first o ON o.symbol = d.symbol
+LEFT JOIN levels b ON b.symbol = 'S&P 500' AND b.date = d.date LEFT JOIN levels a ON a.symbol = 'S&P 500' AND a.date = d.last_date"""
+
+RECOMMENDATION_PORTFOLIO_SQL = f"""WITH {_LEVELS_CTE},{RISK_ROWS_CTE},
+numbered AS (SELECT *, date_trunc('month', date) AS month, row_number() OVER (PARTITION BY symbol ORDER BY date) AS n FROM levels),
+months AS (SELECT symbol, month, arg_max(level, date) AS level, max(n) AS n FROM numbered GROUP BY symbol, month),
+decision AS (
+  SELECT m.symbol, CAST(m.month + INTERVAL 1 MONTH AS DATE) AS month, {_trend("CASE WHEN m.n > 1 THEN (m.level / f.level - 1) * 100 END")} AS trend,
+         (m.level / y.level - 1) * 100 AS ret, esg_risk_score AS esg, (x.level / m.level - 1) * 100 AS earned
+  FROM months m JOIN numbered f ON f.symbol = m.symbol AND f.n = greatest(m.n - 59, 1)
+  JOIN months x ON x.symbol = m.symbol AND x.month = m.month + INTERVAL 1 MONTH
+  LEFT JOIN months y ON y.symbol = m.symbol AND y.month = m.month - INTERVAL 12 MONTH
+  LEFT JOIN risk_lookup r ON r.symbol = m.symbol),
+held AS (
+  SELECT split_part({_RECOMMENDATION}, '|', 1) AS recommendation, month, count(*) AS symbols, avg(earned) AS return_pct
+  FROM decision WHERE symbol <> 'S&P 500' GROUP BY ALL)
+SELECT recommendation, h.month, symbols, return_pct, b.earned AS benchmark_pct,
+       100 * product(1 + return_pct / 100) OVER (PARTITION BY recommendation ORDER BY h.month) AS value
+FROM held h LEFT JOIN decision b ON b.symbol = 'S&P 500' AND b.month = h.month"""
+
+ELIGIBILITY_GAPS_SQL = f"""WITH {PROFILE_CTE},
+judged AS (SELECT *, symbol IN (SELECT symbol FROM members) AS is_member FROM profile)
+SELECT symbol, 'member' AS missing, company_name FROM judged WHERE NOT is_member
+UNION ALL SELECT symbol, 'prices', company_name FROM judged WHERE is_member AND symbol NOT IN (SELECT symbol FROM priced)
+UNION ALL SELECT symbol, 'ohlc', company_name FROM judged WHERE is_member AND symbol NOT IN (SELECT symbol FROM ohlc_complete)
+UNION ALL SELECT symbol, 'name', company_name FROM judged WHERE COALESCE(company_name, '') = ''
+UNION ALL SELECT symbol, 'return', company_name FROM judged WHERE annual_return IS NULL
+UNION ALL SELECT symbol, 'esg', company_name FROM judged WHERE esg_risk_score IS NULL
+UNION ALL SELECT symbol, 'rating', company_name FROM judged WHERE rating IS NULL
+UNION ALL SELECT symbol, 'profile', NULL FROM members WHERE symbol NOT IN (SELECT symbol FROM profile)"""
+
+LOST_VALUES_SQL = "SELECT table_name, column_name, text, count(*) AS rows FROM (" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS column_name, {c} AS text FROM {table} "
+    f"WHERE {_nm(c)} IS NOT NULL AND {_day(c) if c == 'date' else _num(c)} IS NULL"
+    for table, columns in {
+        "company_stocks": ["date", *_STOCK_COLS],
+        "company_index": ["date", "sp500_index", "dividend", "earnings"],
+        "company_info": ["id", "founded", "employees", "marketcap"],
+        "company_reviews": ["rating"],
+        "company_risk_analysis": ["full_time_employees", "controversy_score", "esg_risk_percentile", "total_esg_risk_score",
+                                  "environment_risk_score", "governance_risk_score", "social_risk_score"],
+    }.items()
+    for c in columns
+) + ") GROUP BY ALL"
+
+EMPLOYER_SCORES_SQL = f"""WITH {COMPANY_ROWS_CTE},
+review_src AS (SELECT *, row_number() OVER () AS _row FROM (SELECT DISTINCT * FROM company_reviews)),
+matched AS (
+  SELECT DISTINCT {_symbol('c.symbol')} AS symbol, r._row FROM review_src r
+  JOIN company_rows c ON {_review_key('r.name')} = {_company_key('COALESCE(c.shortname, c.company_name)')}),
+surveys AS (
+  SELECT _row, unnest(['happiness', 'ratings', 'interview_experience']) AS survey, unnest([happiness, ratings, interview_experience]) AS answers
+  FROM review_src),
+objects AS (SELECT * FROM surveys WHERE json_valid(answers) AND json_type(TRY_CAST(answers AS JSON)) = 'OBJECT'),
+aspects AS (SELECT _row, survey, answers, unnest(json_keys(answers)) AS aspect FROM objects),
+scores AS (
+  SELECT _row, survey, aspect, {_num('text')} AS score
+  FROM (SELECT *, json_extract_string(answers, '$."' || aspect || '"') AS text FROM aspects)),
+everyone AS (SELECT survey, aspect, avg(score) AS all_score FROM scores GROUP BY survey, aspect)
+SELECT symbol, survey, aspect, count(*) AS reviews, avg(score) AS score, any_value(all_score) AS all_score
+FROM scores JOIN matched USING (_row) JOIN everyone USING (survey, aspect) WHERE score IS NOT NULL AND symbol IS NOT NULL GROUP BY symbol, survey, aspect"""
+
 REFERENCE_SQL = {
     "to_number": TO_NUMBER_SQL,
     "to_int_or_zero": TO_INT_OR_ZERO_SQL,
@@ -878,4 +987,12 @@ REFERENCE_SQL = {
     "growth_report": GROWTH_REPORT_SQL,
     "trend_backtest": TREND_BACKTEST_SQL,
     "news_price_impact": NEWS_PRICE_IMPACT_SQL,
+    "market_breadth": MARKET_BREADTH_SQL,
+    "daily_sentiment": DAILY_SENTIMENT_SQL,
+    "price_alerts": PRICE_ALERTS_SQL,
+    "company_day_mart": COMPANY_DAY_MART_SQL,
+    "recommendation_portfolio": RECOMMENDATION_PORTFOLIO_SQL,
+    "eligibility_gaps": ELIGIBILITY_GAPS_SQL,
+    "lost_values": LOST_VALUES_SQL,
+    "employer_scores": EMPLOYER_SCORES_SQL,
 }
