@@ -72,10 +72,15 @@ def price_universe(
 
 def priced_symbols(universe: DataFrame, members: DataFrame) -> DataFrame:
     """Members with at least one non-null close in the panel (never the benchmark)."""
-    closes = universe.where(F.col("close").isNotNull() & (F.col("symbol") != BENCHMARK)).select("symbol")
+    closes = _known_values(universe).where((F.col("_close") > 0) & (F.col("symbol") != BENCHMARK)).select("symbol")
     return members.join(closes, "symbol", "left_semi")
 
 
+def _known_values(universe: DataFrame) -> DataFrame:
+    """How many non-null open, high, low and close each symbol has; plans that ask for several of them share one shuffle."""
+    return universe.groupBy("symbol").agg(*[F.count(c).alias(f"_{c}") for c in OHLC])
+
+
 def index_series(universe: DataFrame) -> DataFrame:
     """Benchmark level by date, ascending."""
     return universe.where(F.col("symbol") == BENCHMARK).select("date", F.col("close").alias("level")).orderBy("date")
@@ -140,8 +145,4 @@ def price_trend(closes: DataFrame, symbols: DataFrame, window: int = 60, thresho
 
 def ohlc_complete_symbols(universe: DataFrame) -> DataFrame:
     """Symbols with at least one non-null open, high, low and close (not necessarily the same day)."""
-    counts = universe.groupBy("symbol").agg(*[F.count(c).alias(f"_{c}") for c in OHLC])
-    cond = F.lit(True)
-    for c in OHLC:
-        cond = cond & (F.col(f"_{c}") > 0)
-    return counts.where(cond).select("symbol")
+    return _known_values(universe).where(" and ".join(f"_{c} > 0" for c in OHLC)).select("symbol")

@@ -23,22 +23,23 @@ def star_tables(stars: list[Star]) -> dict[str, DataFrame]:
     return out
 
 
-def primary_key_checks(stars: list[Star]) -> DataFrame:
-    """(constraint, violations) for the primary key of every fact and dimension."""
-    tables = star_tables(stars)
+def primary_key_checks(stars: list[Star], written: dict[str, DataFrame] | None = None) -> DataFrame:
+    """(constraint, violations) for the primary key of every fact and dimension.
+
+    Tables in ``written`` are read there instead of being built for the check."""
+    tables = star_tables(stars) | (written or {})
     frames = [
         primary_key_violations(tables[t], key, f"{t}.{key}") for s in stars for t, key in s.primary_keys.items()
     ]
     return union_all(frames)
 
 
-def foreign_key_checks(stars: list[Star], extra_parents: dict[str, DataFrame] | None = None) -> DataFrame:
+def foreign_key_checks(stars: list[Star], written: dict[str, DataFrame] | None = None) -> DataFrame:
     """(constraint, violations) for every declared foreign key.
 
-    A parent table not among ``stars`` (the company fact of the review star,
-    when checked alone) can be passed in ``extra_parents``."""
-    tables = star_tables(stars)
-    tables.update(extra_parents or {})
+    Tables in ``written`` are read there: stored tables of the stars, and parents
+    not among them (the company fact of the review star, when checked alone)."""
+    tables = star_tables(stars) | (written or {})
     frames = [
         foreign_key_orphans(tables[child], col, tables[parent], pcol, f"{child}.{col}->{parent}.{pcol}")
         for s in stars
@@ -55,7 +56,9 @@ def stage_counts(stars: list[Star], index_raw: DataFrame, index_kept: DataFrame)
     for s in stars:
         job = jobs[s.name]
         frames.append(s.extracted.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(job).alias("job"), F.lit("extracted").alias("stage"), "rows"))
-        frames.append(s.fact.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(job).alias("job"), F.lit("kept").alias("stage"), "rows"))
+        # The cleaned rows are the fact's rows, before keys are looked up and numbered.
+        kept = s.fact if s.cleaned is None else s.cleaned
+        frames.append(kept.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(job).alias("job"), F.lit("kept").alias("stage"), "rows"))
     frames.append(index_raw.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("index_clean").alias("job"), F.lit("extracted").alias("stage"), "rows"))
     frames.append(index_kept.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("index_clean").alias("job"), F.lit("kept").alias("stage"), "rows"))
     return union_all(frames).select("job", "stage", F.col("rows").cast("long"))

@@ -159,6 +159,13 @@ def build_all_stars(raw, store: TableStore, version: str, parallelism: int = 4)
     return [o for r in results for o in r]
 
 
+def written_stars(raw, store: TableStore) -> dict[str, DataFrame]:
+    """All star tables, built and written once without being committed; tables of empty stars are left out."""
+    version = new_version()
+    outcomes = build_all_stars(raw, store, version)
+    return {name: store.read_version(name, version) for o in outcomes if any(o.tables.values()) for name in o.tables}
+
+
 def silver_refresh(spark: SparkSession, raw, store: TableStore, version: str | None = None) -> DataFrame:
     """Rebuild all silver outputs in dependency order into a new run.
 

@@ -91,16 +91,15 @@ def market_report(inputs: ReportInputs, k: int = 5) -> DataFrame:
     """(level, rank, label, annual_return, year): the top ``k`` symbols, industries
     and sectors of the latest year Y of the value view (found before null
     returns are dropped).  A level with nothing usable in Y has no rows."""
-    values = inputs.value_year()
+    every_year = inputs.value_year()
     overview = V.company_overview(inputs.silver)
-    latest = values.agg(F.max("year").alias("year"))
+    values = every_year.join(F.broadcast(every_year.agg(F.max("year").alias("year"))), "year", "left_semi")
     parts = [
         V.top5_symbols(values, k).select(F.lit("symbol").alias("level"), "rank", F.col("symbol").alias("label"), "annual_return", "year"),
         V.top5_industries(values, overview, k).select(F.lit("industry").alias("level"), "rank", F.col("industry").alias("label"), "annual_return", "year"),
         V.top5_sectors(values, overview, k).select(F.lit("sector").alias("level"), "rank", F.col("sector").alias("label"), "annual_return", "year"),
     ]
-    ranked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return ranked.join(F.broadcast(latest), "year", "left_semi").select("level", "rank", "label", "annual_return", "year")
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def industry_share(market: DataFrame) -> DataFrame:

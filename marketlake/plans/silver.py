@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.parsing import to_day, to_int_or_zero, to_long, to_number, utc_date
 from marketlake.functions.text import fill_unknown, null_sentinels, strip_text, symbol_key, title_case
-from marketlake.operators.columns import drop_incomplete, normalize_headers, null_missing_text
+from marketlake.operators.columns import drop_incomplete, normalize_headers, null_missing_text, select_existing
 from marketlake.operators.documents import split_packed_metrics, unnest_price_documents, valid_price_cells
 from marketlake.operators.keys import Group, attach_key, first_seen_dimension, number_rows
 from marketlake.operators.matching import match_reviews_to_companies
@@ -317,6 +317,7 @@ RISK_FACT = [
 def typed_risk_rows(raw: DataFrame) -> DataFrame:
     """ESG risk rows with strict numbers, stripped text (some columns title-cased) and upper-case symbols."""
     df = normalize_headers(null_missing_text(raw), "company_risk_analysis")
+    df = select_existing(df, [*RISK_MEASURES, *RISK_TITLED, "symbol", *_helpers(df)])
     df = _ensure(df, {c: "string" for c in RISK_MEASURES + RISK_TITLED + ["symbol"]})
     cleaned: dict[str, Column] = {c: to_number(F.col(c)) for c in RISK_MEASURES}
     for c in df.columns:

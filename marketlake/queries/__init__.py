@@ -137,6 +137,10 @@ def _all_stars(spark: SparkSession, tables_dir: str) -> list[S.Star]:
     return list(jobs.build_stars(_raw(spark, tables_dir)).values())
 
 
+def _written_stars(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return jobs.written_stars(_raw(spark, tables_dir), TableStore(spark, scratch_folder(spark, "checks")))
+
+
 def build_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every member of the thirteen text dimensions: (dimension, id, value)."""
     stars = jobs.build_stars(_raw(spark, tables_dir))
@@ -157,13 +161,13 @@ def build_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def primary_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Primary-key violations of every fact and dimension of the five stars."""
-    return checks.primary_key_checks(_all_stars(spark, tables_dir))
+    """Primary-key violations of every fact and dimension of the five stars, which are written once for it."""
+    return checks.primary_key_checks(_all_stars(spark, tables_dir), _written_stars(spark, tables_dir))
 
 
 def foreign_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Foreign-key orphans of the five stars."""
-    return checks.foreign_key_checks(_all_stars(spark, tables_dir))
+    """Foreign-key orphans of the five stars, which are written once for it."""
+    return checks.foreign_key_checks(_all_stars(spark, tables_dir), _written_stars(spark, tables_dir))
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,13 +355,16 @@ def index_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.index_series(P.benchmark_closes(_silver(spark, tables_dir).index))
 
 
-def close_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Date-by-symbol close matrix of every priced symbol and the benchmark.
+def close_matrix(spark: SparkSession, tables_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """Date-by-symbol close matrix of the chosen ``symbols``, in their order.
 
-    The pivot columns are the priced symbols, collected first: one name per
-    index member, a list bounded by the member table."""
+    Without a choice: the five priced symbols with the highest return in their
+    latest year, and the benchmark."""
     inputs = _inputs(spark, tables_dir)
-    symbols = sorted(r["symbol"] for r in inputs.priced().collect()) + [P.BENCHMARK]
+    if symbols is None:
+        latest = inputs.value_year().groupBy("symbol").agg(F.max_by("annual_return", "year").alias("annual_return"))
+        leaders = latest.join(inputs.priced(), "symbol", "left_semi").orderBy(F.desc_nulls_last("annual_return"), "symbol")
+        symbols = [r.symbol for r in leaders.limit(5).collect()] + [P.BENCHMARK]
     return P.close_matrix(inputs.universe(), symbols)
 
 

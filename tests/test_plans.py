@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from marketlake import queries
+from marketlake.plans import checks, jobs
+from marketlake.sources.tables import ParquetFolder
 
 
 def _plan(df) -> str:
@@ -27,3 +29,17 @@ def test_scan_prunes_columns(spark, data_dir):
     plan = _plan(queries.sentiment_mix(spark, f"{data_dir}/sf0.001"))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "title" not in scan and "score" not in scan
+
+
+def test_close_matrix_of_chosen_symbols(spark, data_dir):
+    matrix = queries.close_matrix(spark, f"{data_dir}/sf0.001", ["S&P 500"])
+    assert matrix.columns == ["date", "S&P 500"] and matrix.count() > 0
+    leaders = queries.close_matrix(spark, f"{data_dir}/sf0.001")
+    assert len(leaders.columns) == 7 and leaders.columns[-1] == "S&P 500"
+
+
+def test_key_checks_of_written_stars_equal_those_of_built_ones(spark, data_dir):
+    stars = list(jobs.build_stars(ParquetFolder(spark, f"{data_dir}/odd")).values())
+    for name in ("primary_key_checks", "foreign_key_checks"):
+        built = getattr(checks, name)(stars)
+        assert sorted(map(tuple, getattr(queries, name)(spark, f"{data_dir}/odd").collect())) == sorted(map(tuple, built.collect()))

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from marketlake.sources import TableStore, load_feed, pack_wide_feed, read_flat_feed
+from marketlake.sources.documents import scan_documents
 from marketlake.sources.tables import RUN
 
 
@@ -106,3 +107,18 @@ def test_tables_of_many_files_keep_their_order(spark, data_dir, workdir):
     for query in (queries.company_star, queries.review_star, queries.symbol_name_map, queries.unnest_price_documents, queries.price_star):
         one, many = query(spark, f"{data_dir}/sf0.001"), query(spark, workdir)
         assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect())), query.__name__
+
+
+def test_document_numbers_stay_as_written(spark):
+    texts = {
+        '{"a": 1.50, "b":1e2,"c" : -0.0}': {"a": "1.50", "b": "1e2", "c": "-0.0"},
+        r'{"a": "x: 1.50, \": 2.0}", "2:3": 7}': {"a": 'x: 1.50, ": 2.0}', "2:3": "7"},
+        '{"a": null, "b": "", "c": 10}': {"a": None, "b": "", "c": "10"},
+        '{"a": 01}': None,
+        '{"a": 1} x': None,
+        "[1.50]": None,
+        "{}": {},
+        None: None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "data string")
+    assert [r.data_map for r in scan_documents(rows).collect()] == list(texts.values())
