@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -47,19 +49,31 @@ def with_fingerprint(docs: DataFrame, text_col: str = "text", shingle: int = 3)
     return docs.withColumn("simhash", simhash(text_of(text_col).cast("binary")))
 
 
+def list_positions(max_bits: int) -> list[tuple[int, ...]]:
+    """The sets of byte positions that key the posting lists: a pair within ``max_bits`` bits agrees on all of at least one.
+
+    Up to three differing bytes i, j and k always leave four that agree and whose
+    numbers cancel out under exclusive or: those but i, j, k and i ^ j ^ k.  So
+    the 14 sets of that kind suffice.  More differing bytes take every choice of
+    those that must agree."""
+    if max_bits > 3:
+        return list(combinations(range(BYTES), BYTES - max_bits))
+    return [four for four in combinations(range(BYTES), 4) if reduce(xor, four) == 0]
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Links (a, b) that join all distinct ``simhash`` values within ``max_bits`` bits of each other into the same components.
 
     At most ``max_bits`` of the 8 bytes of such a pair differ, so it shares at
     least ``8 - max_bits`` bytes at equal positions.  The inverted index holds
-    each fingerprint under every choice of that many positional bytes.  In each
-    posting list the shared positional bytes of a pair are counted, and pairs
-    with enough of them are verified bit by bit.  A list emits links to the
+    each fingerprint under its bytes at each of ``list_positions``.  In each
+    posting list the shared positional bytes of a pair are counted; pairs with
+    too few are rejected, the others verified bit by bit.  A list emits links to the
     smallest member of each set it connects, never all its pairs, so output
     stays below the number of postings however dense a group is."""
     if not 0 <= max_bits < BYTES:
         raise ValueError("max_bits must lie between 0 and 7")
-    masks = [sum(0xFF << 8 * i for i in kept) for kept in combinations(range(BYTES), BYTES - max_bits)]
+    masks = [sum(0xFF << 8 * i for i in kept) for kept in list_positions(max_bits)]
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in masks])
     postings = (
         prints.select("simhash")

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from marketlake.llm.components import connected_components
 from marketlake.llm.embedding_dedup import near_duplicate_vectors
 from marketlake.llm.exact_dedup import mark_exact_copies
 from marketlake.llm.repeated_text import remove_repeated_passages
-from marketlake.llm.simhash_dedup import near_duplicates
+from marketlake.llm.simhash_dedup import list_positions, near_duplicates
 from marketlake.llm.site_lines import drop_boilerplate
 
 DOCS = "doc_id long, text string, _text string, kept string"
@@ -172,3 +173,10 @@ def test_empty_tables(spark, operator):
 
 def test_no_vectors(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_close_fingerprints_share_a_posting_list():
+    for max_bits in range(8):
+        for differ in combinations(range(8), max_bits):
+            assert any(not set(differ) & set(kept) for kept in list_positions(max_bits))
+    assert len(list_positions(3)) == 14
