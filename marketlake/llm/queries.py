@@ -118,9 +118,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of the sources by weights 1, 2, 3 takes."""
+    """How many words of each document a mix of the sources by weights 1, 2, 3 takes, and in which slots of its schedule."""
     plan = plan_mix(_table(spark, folder, "documents").select("doc_id", "source", "text"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def best_documents(spark: SparkSession, folder: str) -> DataFrame:

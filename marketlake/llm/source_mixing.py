@@ -42,25 +42,32 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most:
 
 
 def schedule(targets: DataFrame, bits: int = SLOT_BITS) -> DataFrame:
-    """The slots of the mix: (_source, rank, slot), evenly interleaved.
+    """The slots of the mix: (_source, rank, slot, begin, end), evenly interleaved.
 
     Slot t stands at the van der Corput point of t: its binary digits
     reversed, after the point.  A source has as many points as its target fills,
     the last one perhaps in part, from where its stretch of the cumulative
     targets begins; ``rank`` counts its slots.  Sources whose stretches meet
-    within a slot share it, so that each source with a target has one."""
+    within a slot share it, so that each source with a target has one.
+
+    A slot plays the block from word ``begin`` to word ``end`` of its source's
+    stream.  Blocks are equally long, but for the source's last one, which ends
+    at its target, rounded to whole words."""
     n = 1 << bits
     before = F.coalesce(F.sum("target").over(Window.orderBy("_source").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     total = F.sum("target").over(Window.partitionBy())
     begin, filled = (F.try_divide(words, total) * n for words in (before, F.col("target")))
     stretches = targets.withColumns({"_from": F.least(F.floor(begin), F.lit(n - 1)), "_filled": F.ceil(filled)})
     stretches = stretches.withColumn("_to", F.least(F.col("_from") + F.col("_filled"), F.lit(n)))
-    points = stretches.where("_from < _to").select("_source", F.explode(F.sequence("_from", F.col("_to") - 1)).alias("_point"))
+    stretches = stretches.withColumn("_block", total / n).where("_from < _to")
+    points = stretches.select("*", F.explode(F.sequence("_from", F.col("_to") - 1)).alias("_point"))
     slot = F.conv(F.reverse(F.lpad(F.bin("_point"), bits, "0")), 2, 10).cast("long")
-    ranked = points.withColumn("slot", slot)
-    return ranked.select(
-        "_source", (F.row_number().over(Window.partitionBy("_source").orderBy("slot")) - 1).cast("long").alias("rank"), "slot"
+    ranked = points.withColumn("slot", slot).withColumn(
+        "rank", (F.row_number().over(Window.partitionBy("_source").orderBy("slot")) - 1).cast("long")
     )
+    last = F.col("rank") == F.col("_to") - F.col("_from") - 1
+    end = F.when(last, F.round("target")).otherwise(F.floor((F.col("rank") + 1) * F.col("_block")))
+    return ranked.select("_source", "rank", "slot", F.floor(F.col("rank") * F.col("_block")).alias("begin"), end.cast("long").alias("end"))
 
 
 def plan_mix(
@@ -75,10 +82,8 @@ def plan_mix(
     """Decide how much of every document a mix of the sources takes.
 
     Each source's documents, shuffled by a hash of their ids, form a stream of
-    words that repeats without end.  The mix takes the source's target from it,
-    rounded to whole words and cut into blocks of one slot's words, of which the
-    last may be shorter.  The source's slots in the schedule play its blocks in
-    order.
+    words that repeats without end.  The source's slots in the schedule play the
+    stream block by block (see ``schedule``), and the mix takes what they play.
 
     Adds to ``docs``: size (words), source_size, target (words the source
     should give), taken (words of the document that the mix takes, repeats
@@ -100,9 +105,11 @@ def plan_mix(
     sizes = totals.groupBy("_source").agg(F.sum("total").alias("source_size"))
     targets = checkpointed(source_targets(sizes, weights, most))
     # At most 2 ** slot_bits slots and one more for each source, however large the corpus is.
-    slots = schedule(targets, slot_bits).groupBy("_source").agg(F.sort_array(F.collect_list(F.struct("rank", "slot"))).slot.alias("_slots"))
+    slots = schedule(targets, slot_bits).groupBy("_source").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "slot"))).slot.alias("_slots"), F.sum(F.col("end") - F.col("begin")).alias("_played")
+    )
     words = F.sum("target").over(Window.partitionBy()) / (1 << slot_bits)
-    taken = F.least(F.round("target"), F.floor(F.col("source_size") * most))
+    taken = F.least(F.coalesce("_played", F.lit(0)), F.floor(F.col("source_size") * most))
     sources = targets.withColumn("_words", words).join(slots, "_source", "left").withColumn("_taken", taken.cast("long"))
 
     placed = running_total(sized, ["_source"], "_bucket", ["_order", id_col, "size"], "size", "_start", totals)
@@ -129,17 +136,19 @@ def plan_mix(
     )
 
 
-def mixed_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row per reading, in the order of the schedule.
 
     A reading that the mix cuts short has its text cut after the last word
     taken; documents that the mix does not take are left out, but those without
     words stay once.  Options as in ``plan_mix``."""
     docs = without_names(docs, "size", "source_size", "target", "taken", "slots")
-    plan = plan_mix(docs, text_col=text_col, **options)
+    plan = plan_mix(docs, id_col, text_col, **options)
     readings = plan.where("taken > 0 or size = 0").select("*", F.posexplode_outer("slots").alias("_reading", "_slot"))
     left = F.col("taken") - F.col("_reading") * F.col("size")
     words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), left.cast("string"), F.lit("}+"))
     text = F.when(left < F.col("size"), F.regexp_substr(text_col, words)).otherwise(F.col(text_col))
-    ordered = readings.withColumn(text_col, text).repartitionByRange(F.col("_slot"), F.rand(7)).sortWithinPartitions("_slot")
+    # The second key spreads a slot that many readings start in, alike in a repeated run.
+    spread = F.xxhash64(F.col(id_col).cast("string"), text_col, "_reading")
+    ordered = readings.withColumn(text_col, text).repartitionByRange(F.col("_slot"), spread).sortWithinPartitions("_slot")
     return ordered.select(*columns_of(docs))
