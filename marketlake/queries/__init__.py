@@ -256,6 +256,14 @@ def crisis_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.crisis_volatility(V.all_levels(_silver(spark, tables_dir)))
 
 
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely each company moves with the benchmark and with the other companies of its industry."""
+    silver = _silver(spark, tables_dir)
+    industries = V.first_overview_per_symbol(V.company_overview(silver)).where("industry_name != 'Unknown'")
+    groups = industries.select("symbol", F.col("industry_name").alias("label"))
+    return series.return_correlations(V.symbol_levels(silver), V.benchmark_levels(silver), groups, P.BENCHMARK)
+
+
 def growth_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every company's growth over the last 1, 3, 5 and 10 years, ranked, and whether it was sustained."""
     return series.growth_report(V.symbol_levels(_silver(spark, tables_dir)))

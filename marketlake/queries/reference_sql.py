@@ -753,6 +753,21 @@ YEARLY_VOLATILITY_SQL = f"""WITH {_LEVELS_CTE}
 SELECT symbol, CAST(year(date) AS INTEGER) AS year, count(*) AS returns, stddev_samp(change) * sqrt(252) * 100 AS volatility
 FROM returns WHERE gap <= 10 GROUP BY ALL"""
 
+RETURN_CORRELATIONS_SQL = f"""WITH {_LEVELS_CTE},{COMPANY_ROWS_CTE},
+pairs AS (
+  SELECT symbol, 'S&P 500' AS other FROM levels WHERE symbol <> 'S&P 500' GROUP BY symbol
+  UNION ALL
+  SELECT a.symbol, b.symbol FROM overview_first a JOIN overview_first b USING (industry_name)
+  WHERE a.symbol <> b.symbol AND industry_name <> 'Unknown'),
+shared AS (
+  SELECT p.symbol, p.other, a.date - lag(a.date) OVER s AS gap, a.level / lag(a.level) OVER s - 1 AS x, b.level / lag(b.level) OVER s - 1 AS y
+  FROM pairs p JOIN levels a ON a.symbol = p.symbol JOIN levels b ON b.symbol = p.other AND b.date = a.date
+  WINDOW s AS (PARTITION BY p.symbol, p.other ORDER BY a.date))
+SELECT symbol, other, count(*) AS days,
+       CASE WHEN max(abs(x)) > 0 AND max(abs(y)) > 0 THEN corr(x, y) END AS correlation,
+       CASE WHEN max(abs(x)) > 0 AND max(abs(y)) > 0 THEN covar_pop(x, y) / var_pop(y) END AS beta
+FROM shared WHERE gap <= 10 GROUP BY symbol, other HAVING count(*) >= 60"""
+
 CRISIS_VOLATILITY_SQL = f"""WITH {_LEVELS_CTE},
 crises AS (
   SELECT *, first - CAST(last - first + 1 AS INTEGER) AS since FROM (VALUES
@@ -983,6 +998,7 @@ REFERENCE_SQL = {
     "review_star": REVIEW_STAR_SQL,
     "build_dimensions": BUILD_DIMENSIONS_SQL,
     "yearly_volatility": YEARLY_VOLATILITY_SQL,
+    "return_correlations": RETURN_CORRELATIONS_SQL,
     "crisis_volatility": CRISIS_VOLATILITY_SQL,
     "growth_report": GROWTH_REPORT_SQL,
     "trend_backtest": TREND_BACKTEST_SQL,
