@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,9 @@ class Kind:
 CONTEXT_BONUS = 0.3
 CONTEXT_CHARACTERS = 40
 ACCEPTED = 0.5
+MATCHES_IN_BLOCK = 64
+#: Texts with matches are cut into pages, as finding a place in a long text means counting its characters from the start.
+PAGE_CHARACTERS = 1024
 
 
 def digits_of(text: Column) -> Column:
@@ -126,25 +131,35 @@ KINDS = (
 ALWAYS = ("email", "ip", "card", "phone")
 
 
-def _matches(text: Column, hits: Column, pattern: str) -> Column:
-    """Each match with its place: the texts between the matches give the distances."""
-    between = F.split(text, pattern, -1)
-    placed = F.aggregate(
-        F.arrays_zip(F.slice(between, F.lit(1), F.size(hits)).alias("gap"), hits.alias("hit")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,hit:string>>").alias("found")),
-        lambda seen, x: F.struct(
-            (seen["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("at"),
-            F.array_append(
-                seen["found"],
-                F.struct(
-                    (seen["at"] + F.length(x["gap"])).alias("start"),
-                    (seen["at"] + F.length(x["gap"]) + F.length(x["hit"])).alias("end"),
-                    x["hit"].alias("hit"),
-                ),
-            ).alias("found"),
-        ),
-    )
-    return placed["found"]
+def _matches(gaps: Column, hits: Column) -> Column:
+    """Each match with its place: (start, end, hit), from the matches and the texts between them.
+
+    Appending to an array copies it, so matches are placed in blocks and the blocks
+    joined at the end: the time grows with the number of matches, not with its square."""
+    placed = "array<struct<start:int,end:int,hit:string>>"
+
+    def after(spans: Column, otherwise: Column) -> Column:
+        return F.coalesce(F.try_element_at(spans, F.lit(-1))["end"], otherwise)
+
+    def place(spans: Column, i: Column, offset: Column) -> Column:
+        start = after(spans, offset) + F.length(F.get(gaps, i))
+        hit = F.get(hits, i)
+        return F.array_append(spans, F.struct(start.alias("start"), (start + F.length(hit)).alias("end"), hit.alias("hit")))
+
+    def place_block(blocks: Column, first: Column) -> Column:
+        offset = after(F.try_element_at(blocks, F.lit(-1)), F.lit(0))
+        block = F.sequence(first, F.least(first + MATCHES_IN_BLOCK, F.size(hits)) - 1)
+        return F.array_append(blocks, F.aggregate(block, F.array().cast(placed), lambda spans, i: place(spans, i, offset)))
+
+    firsts = F.sequence(F.lit(0), F.size(hits) - 1, F.lit(MATCHES_IN_BLOCK))
+    return F.flatten(F.aggregate(firsts, F.array().cast(f"array<{placed}>"), place_block))
+
+
+def _context(pages: Column, start: Column, length: Column) -> Column:
+    """``length`` characters of a text, at most a page, from ``start``, from the one or two of its pages that hold them."""
+    page = F.floor(start / PAGE_CHARACTERS).cast("int")
+    both = F.concat(F.coalesce(F.get(pages, page), F.lit("")), F.coalesce(F.get(pages, page + 1), F.lit("")))
+    return F.substr(both, start - page * PAGE_CHARACTERS + 1, length)
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
@@ -158,12 +173,22 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", kinds: tuple[Kin
     docs = without_names(docs, "spans")
     found = docs.withColumn("_text", text_of(text_col))
     found = found.withColumns({f"_{k.name}": F.regexp_extract_all("_text", F.lit(k.pattern), F.lit(0)) for k in kinds})
+    # Most texts have no match of a kind, and then are not split.
+    some = {k.name: F.size(f"_{k.name}") > 0 for k in kinds}
+    pages = F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{PAGE_CHARACTERS}}}"), F.lit(0))
+    found = found.withColumns(
+        {f"_{k.name}_gaps": F.when(some[k.name], F.split("_text", k.pattern, -1)) for k in kinds}
+        | {"_pages": F.when(reduce(or_, some.values()), pages)}
+    )
 
     def confirmed(kind: Kind) -> Column:
         hits = F.col(f"_{kind.name}")
 
         def scored(m: Column) -> Column:
-            near = F.substr("_text", F.greatest(m["start"] - CONTEXT_CHARACTERS, F.lit(0)) + 1, m["end"] - m["start"] + 2 * CONTEXT_CHARACTERS)
+            before = F.greatest(m["start"] - CONTEXT_CHARACTERS, F.lit(0))
+            near = F.concat(
+                _context(F.col("_pages"), before, m["start"] - before), m["hit"], _context(F.col("_pages"), m["end"], F.lit(CONTEXT_CHARACTERS))
+            )
             bonus = F.when(F.lower(near).rlike(kind.context), CONTEXT_BONUS).otherwise(0.0)
             return F.struct(
                 F.lit(kind.name).alias("kind"),
@@ -172,10 +197,9 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", kinds: tuple[Kin
                 F.least(F.lit(1.0), F.lit(kind.score) + bonus).alias("score"),
             )
 
-        spans = F.transform(F.filter(_matches(F.col("_text"), hits, kind.pattern), lambda m: kind.confirm(m["hit"])), scored)
+        spans = F.transform(F.filter(_matches(F.col(f"_{kind.name}_gaps"), hits), lambda m: kind.confirm(m["hit"])), scored)
         if kind.name not in ALWAYS:
             spans = F.filter(spans, lambda s: s["score"] >= ACCEPTED)
-        # Most texts have no match of a kind, and then are not split.
-        return F.when(F.size(hits) > 0, spans).otherwise(F.array())
+        return F.when(some[kind.name], spans).otherwise(F.array())
 
     return found.select(*columns_of(docs), F.concat(*[confirmed(k) for k in kinds]).alias("spans"))
