@@ -159,6 +159,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= r.toxicity < 0.5 and not r.toxic for r in empty)
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up words stand for insults and for plain speech.  Each insult is in four texts only.
+    rng = random.Random(3)
+    plain = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(rng.choices(plain, k=5) + [f"bad{i // 8}"] * (i % 2)), i % 2, "en") for i in range(16_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    model = train_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    new = [(" ".join(rng.choices(plain, k=5) + [f"bad{i}"] * toxic), toxic) for i in range(2000) for toxic in (0, 1)]
+    scored = mark_toxic(spark.createDataFrame(new, "text string, y int"), model, lang_col="text").collect()
+    assert sum((r.toxicity >= 0.5) == (r.y == 1) for r in scored) >= 0.97 * len(scored)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, toxic int, lang string")
     model = train_toxicity(docs, docs)
