@@ -122,3 +122,20 @@ def test_document_numbers_stay_as_written(spark):
     }
     rows = spark.createDataFrame([(t,) for t in texts], "data string")
     assert [r.data_map for r in scan_documents(rows).collect()] == list(texts.values())
+
+
+def test_price_documents_are_sorted_without_their_empty_cells(spark, workdir):
+    from marketlake.sources import csv_feeds
+
+    # Made-up feed: 200 tickers, of which each day has one.
+    tickers = [f"T{i:03}" for i in range(200)]
+    lines = [",".join(f'"{x}"' for x in ["Date", *tickers])]
+    lines += [",".join(f'"{x}"' for x in [f"day {i}", *("1//2" if i == j else "" for j in range(200))]) for i in range(200)]
+    _write(f"{workdir}/wide/part-0.csv", "\n".join(lines) + "\n")
+    cells = csv_feeds._filled_cells(spark, f"{workdir}/wide", ["Date", *tickers])
+    assert {len(r.cells) for r in cells.collect()} == {2}
+    store = TableStore(spark, f"{workdir}/raw")
+    load_feed(spark, store, csv_feeds.WIDE_FEED, f"{workdir}/wide")
+    stored = store.read_ordered(csv_feeds.WIDE_FEED).orderBy("_row").collect()
+    nothing = dict.fromkeys(tickers)
+    assert [json.loads(r.data) for r in stored] == [{"Date": f"day {i}", **nothing, t: "1//2"} for i, t in enumerate(tickers)]
