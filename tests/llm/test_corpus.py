@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from marketlake.llm.packing import pack_documents, wide_ids
 from marketlake.llm.personal_data import ALWAYS, find_personal_data
 from marketlake.llm.source_mixing import mixed_documents, plan_mix
-from marketlake.llm.toxicity import mark_toxic, train_toxicity
+from marketlake.llm.toxicity import copies_for, labelled_words, mark_toxic, train_toxicity
 from marketlake.llm.url_filter import judge_urls
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -171,6 +171,17 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert sum((r.toxicity >= 0.5) == (r.y == 1) for r in scored) >= 0.97 * len(scored)
 
 
+def test_toxicity_moves_each_text_once_and_merges_few_copies(spark):
+    # Made-up texts; few enough that their labels could be sent to every task.
+    docs = spark.createDataFrame([(i, f"word{i}", "en", i % 2) for i in range(100)], "doc_id long, text string, lang string, toxic int")
+    texts = labelled_words(docs.drop("toxic"), docs.where("doc_id < 60"), "doc_id", "text", "toxic", "lang", 1)
+    assert texts.count() == 60
+    plan = texts._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "RepartitionByExpression" not in plan and "Exchange" not in plan
+    assert copies_for(0) == 1 and copies_for(4e8) > copies_for(4e6)
+    assert copies_for(4e8) <= 10 * copies_for(4e6)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, toxic int, lang string")
     model = train_toxicity(docs, docs)
